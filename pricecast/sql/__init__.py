@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+
+Each constant is a complete query over tables registered under their own
+names (``price_obs``, ``forecast_messages``, ``obs_csv_lines``).  The tests
+run them in DuckDB and compare with the Spark jobs.
+"""

@@ -1,0 +1,65 @@
+"""Shared SQL steps: label, category, exact fences, kept rows, model rows, split."""
+
+# Label and normalized category; the trimmed characters are ASCII white
+# space and the no-break space (chr(160)).
+LABELLED = """
+labelled AS (
+  SELECT *, average_price AS price,
+         lower(trim(type, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || chr(160))) AS category
+  FROM price_obs
+)"""
+
+# Exact quartiles: smallest value with at least 25% / 75% of values at or below.
+FENCES = """
+price_counts AS (
+  SELECT price AS v, count(*) AS c FROM labelled
+  WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY 1
+),
+price_cum AS (
+  SELECT v, sum(c) OVER (ORDER BY v) AS cum, sum(c) OVER () AS n FROM price_counts
+),
+quartiles AS (
+  SELECT min(v) FILTER (WHERE cum >= ceil(0.25 * n)) AS q1,
+         min(v) FILTER (WHERE cum >= ceil(0.75 * n)) AS q3
+  FROM price_cum
+),
+fences AS (
+  SELECT q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM quartiles
+)"""
+
+KEPT = """
+kept AS (
+  SELECT l.* FROM labelled l, fences f
+  WHERE l.price >= f.lower AND l.price <= f.upper AND NOT isnan(l.price)
+)"""
+
+# Rows a model can use, with the indicator of the most frequent kept category
+# and the keyed 80/20 split.
+MODEL_ROWS = """
+top_category AS (
+  SELECT category AS top FROM kept WHERE category IS NOT NULL AND category <> ''
+  GROUP BY category ORDER BY count(*) DESC, category ASC LIMIT 1
+),
+model_rows AS (
+  SELECT k.row_index, k.obs_date,
+         CAST(year(k.obs_date) AS INTEGER) AS year, CAST(month(k.obs_date) AS INTEGER) AS month,
+         k.price, k.category, k.total_volume, k.plu_4046, k.plu_4225, k.plu_4770, k.total_bags,
+         CASE WHEN k.category = t.top THEN 1.0 ELSE 0.0 END AS indicator,
+         CAST(('0x' || substr(md5('42:' || CAST(k.row_index AS VARCHAR)), 1, 8)) AS BIGINT) % 100 < 80 AS is_train
+  FROM kept k, top_category t
+  WHERE k.obs_date IS NOT NULL AND k.category IS NOT NULL AND k.category <> ''
+    AND k.total_volume IS NOT NULL AND NOT isnan(k.total_volume)
+    AND k.plu_4046 IS NOT NULL AND NOT isnan(k.plu_4046)
+    AND k.plu_4225 IS NOT NULL AND NOT isnan(k.plu_4225)
+    AND k.plu_4770 IS NOT NULL AND NOT isnan(k.plu_4770)
+    AND k.total_bags IS NOT NULL AND NOT isnan(k.total_bags)
+)"""
+
+
+def with_ctes(*parts: str, body: str) -> str:
+    """Join CTE parts into ``WITH ... <body>``."""
+    return "WITH " + ",".join(parts) + "\n" + body
+
+
+KEPT_CTES = (LABELLED, FENCES, KEPT)
+MODEL_CTES = (LABELLED, FENCES, KEPT, MODEL_ROWS)
