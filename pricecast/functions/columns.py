@@ -55,7 +55,7 @@ def pct_half_up(part: str, whole: str, digits: int = 1) -> Column:
     scale = 10**digits
     return F.expr(
         f"CASE WHEN `{whole}` > 0 THEN "
-        f"((2 * {100 * scale} * `{part}` + `{whole}`) div (2 * `{whole}`)) / {float(scale)} END"
+        f"CAST((2 * {100 * scale} * `{part}` + `{whole}`) div (2 * `{whole}`) AS DOUBLE) / {float(scale)} END"
     )
 
 

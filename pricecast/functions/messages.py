@@ -39,7 +39,7 @@ def _number_field(variant: str, key: str) -> Column:
 def _date_field(variant: str, key: str) -> Column:
     """A JSON string in yyyy-MM-dd form as a date; else NULL."""
     text = F.when(_field_type(variant, key) == "STRING", _field_text(variant, key))
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def decode_forecasts(df: DataFrame, text_col: str = "text") -> DataFrame:

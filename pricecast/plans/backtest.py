@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.operators.linear import cumulative_moments, group_moments, prediction, solve_least_squares
-from pricecast.operators.periods import month_pairs, paired_steps, training_horizon
+from pricecast.operators.periods import month_pairs, paired_steps, scorable_steps, training_horizon
+from pricecast.operators.trees import fit_and_score_steps
 from pricecast.schema import MODEL_FEATURES
+from pricecast.sources.tables import stage
 
 
 def step_pairs(rows: DataFrame, drop_last: int | None = None) -> DataFrame:
@@ -100,3 +102,24 @@ def volume_only_scored(rows: DataFrame) -> DataFrame:
     eval_rows = rows.where(~F.col("is_train"))
     scored = eval_rows.join(F.broadcast(fits), ["year", "month"])
     return scored.withColumn("prediction", F.col("intercept") + F.col("slope") * F.col("total_volume"))
+
+
+def tree_backtest(
+    rows: DataFrame,
+    kind: str,
+    run_dir: str,
+    expanding: bool = False,
+    drop_last: int | None = None,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Scored eval rows of a tree backtest (``forest`` or ``boosted``).
+
+    The model table is staged once, partitioned by month, under ``run_dir``;
+    only steps whose next month has eval rows are fitted.  The step list is
+    one row per month, so it is small enough to drive the fits.
+    """
+    staged = stage(rows, f"{run_dir}/model_table", partition_by=["year", "month"])
+    pairs = step_pairs(staged, drop_last)
+    steps = scorable_steps(pairs, staged.where(~F.col("is_train")))
+    step_list = [r.asDict() for r in steps.orderBy("step").collect()]
+    return fit_and_score_steps(staged, step_list, kind, f"{run_dir}/scored", expanding, parallelism=parallelism)
