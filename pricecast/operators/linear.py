@@ -2,10 +2,11 @@
 
 Each group (a month, or all months up to a step) gets its own regression
 with intercept.  Instead of one MLlib fit per group, the data is read once:
-a grouped aggregate gathers count, sums and cross products of the features
-and label, shifted by one global centre to keep the sums well conditioned.
-The small per-group moment table is then solved with NumPy inside
-``mapInPandas`` and the coefficients are joined back to the rows to score.
+a grouped aggregate gathers the count, means and population co-moments of
+the features and label with Spark's numerically stable ``avg`` and
+``covar_pop``.  The small per-group moment table (one row per month) is then
+solved with NumPy inside ``mapInPandas`` and the coefficients are joined
+back to the rows to score.
 
 Rules: a feature that is constant over the group's rows gets weight 0; a
 group whose remaining system is singular (for example fewer rows than
@@ -14,10 +15,12 @@ features) has no unique fit and yields no row.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -26,68 +29,75 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 # counts as singular.
 SINGULAR_TOLERANCE = 1e-10
 
+# The solver runs in Python workers; ship this module's code with the task
+# so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _pairs(m: int) -> list[tuple[int, int]]:
     return [(j, k) for j in range(m) for k in range(j, m)]
 
 
-def global_center(rows: DataFrame, features: list[str], label: str) -> DataFrame:
-    """One row with the mean of every feature and of the label."""
-    cols = features + [label]
-    return rows.agg(*[F.avg(c).alias(f"c_{i}") for i, c in enumerate(cols)])
-
-
 def group_moments(rows: DataFrame, group_cols: list[str], features: list[str], label: str) -> DataFrame:
-    """Per group: n, sums and cross products about the global centre, min and max.
+    """Per group: n, means, population co-moments, and min/max of each feature.
 
-    The centre is a one-row aggregate, broadcast to every partition; the
-    grouped aggregate combines partial sums map-side, so only one row per
-    group and partition is shuffled.
+    One grouped aggregate with Spark's numerically stable ``avg`` and
+    ``covar_pop`` (online updates merged pairwise), combined map-side, so the
+    shuffle carries one row per group and partition.  Columns: ``n``,
+    ``a_i`` (means, label last), ``v_j_k`` (co-moments, j <= k), ``lo_i``,
+    ``hi_i``.
     """
     cols = features + [label]
-    m = len(cols)
-    center = F.broadcast(global_center(rows, features, label))
-    shifted = rows.crossJoin(center).select(
-        *group_cols,
-        *[(F.col(c) - F.col(f"c_{i}")).alias(f"u_{i}") for i, c in enumerate(cols)],
-        *[F.col(c).alias(f"x_{i}") for i, c in enumerate(features)],
-        *[F.col(f"c_{i}") for i in range(m)],
-    )
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(f"u_{i}").alias(f"s_{i}") for i in range(m)]
-    aggs += [F.sum(F.col(f"u_{j}") * F.col(f"u_{k}")).alias(f"ss_{j}_{k}") for j, k in _pairs(m)]
-    aggs += [F.min(f"x_{i}").alias(f"lo_{i}") for i in range(len(features))]
-    aggs += [F.max(f"x_{i}").alias(f"hi_{i}") for i in range(len(features))]
-    aggs += [F.first(f"c_{i}").alias(f"c_{i}") for i in range(m)]
-    return shifted.groupBy(*group_cols).agg(*aggs)
+    aggs += [F.avg(c).alias(f"a_{i}") for i, c in enumerate(cols)]
+    aggs += [F.covar_pop(cols[j], cols[k]).alias(f"v_{j}_{k}") for j, k in _pairs(len(cols))]
+    aggs += [F.min(c).alias(f"lo_{i}") for i, c in enumerate(features)]
+    aggs += [F.max(c).alias(f"hi_{i}") for i, c in enumerate(features)]
+    return rows.groupBy(*group_cols).agg(*aggs)
 
 
 def cumulative_moments(moments: DataFrame, order_col: str, n_features: int) -> DataFrame:
-    """Running totals of the moments in ``order_col`` order (expanding windows).
+    """Moments of all groups up to each one, in ``order_col`` order (expanding windows).
 
-    The moment table has one row per month, so the ordered window fits in a
-    single partition whatever the data volume.
+    Groups are combined with the parallel-axis rule about one reference
+    centre (the overall mean), which keeps the sums well conditioned:
+    ``Q = sum n_g (v_g + d_g d_g')`` with ``d_g`` the group mean minus the
+    centre.  The moment table has one row per month, so the ordered windows
+    fit in a single partition whatever the data volume.
     """
     m = n_features + 1
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = ["n"] + [f"s_{i}" for i in range(m)] + [f"ss_{j}_{k}" for j, k in _pairs(m)]
-    cols = {c: F.sum(c).over(w) for c in sums}
-    cols.update({f"lo_{i}": F.min(f"lo_{i}").over(w) for i in range(n_features)})
-    cols.update({f"hi_{i}": F.max(f"hi_{i}").over(w) for i in range(n_features)})
-    return moments.withColumns(cols)
+    every = Window.partitionBy()
+    upto = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total_n = F.sum("n").over(every)
+    centred = moments.withColumns({f"__c_{i}": F.sum(F.col("n") * F.col(f"a_{i}")).over(every) / total_n for i in range(m)})
+    centred = centred.withColumns({f"__d_{i}": F.col(f"a_{i}") - F.col(f"__c_{i}") for i in range(m)})
+    parts = {f"__s_{i}": F.col("n") * F.col(f"__d_{i}") for i in range(m)}
+    parts.update(
+        {f"__q_{j}_{k}": F.col("n") * (F.col(f"v_{j}_{k}") + F.col(f"__d_{j}") * F.col(f"__d_{k}")) for j, k in _pairs(m)}
+    )
+    summed = centred.withColumns(parts)
+    running = {"n": F.sum("n").over(upto)}
+    running.update({f"__s_{i}": F.sum(f"__s_{i}").over(upto) for i in range(m)})
+    running.update({f"__q_{j}_{k}": F.sum(f"__q_{j}_{k}").over(upto) for j, k in _pairs(m)})
+    running.update({f"lo_{i}": F.min(f"lo_{i}").over(upto) for i in range(n_features)})
+    running.update({f"hi_{i}": F.max(f"hi_{i}").over(upto) for i in range(n_features)})
+    summed = summed.withColumns(running)
+    means = {f"__e_{i}": F.col(f"__s_{i}") / F.col("n") for i in range(m)}
+    out = summed.withColumns(means)
+    out = out.withColumns({f"a_{i}": F.col(f"__c_{i}") + F.col(f"__e_{i}") for i in range(m)})
+    out = out.withColumns(
+        {f"v_{j}_{k}": F.col(f"__q_{j}_{k}") / F.col("n") - F.col(f"__e_{j}") * F.col(f"__e_{k}") for j, k in _pairs(m)}
+    )
+    return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
 def _solve_row(row: pd.Series, p: int) -> tuple[float, list[float]] | None:
     m = p + 1
     n = float(row["n"])
-    s = np.array([row[f"s_{i}"] for i in range(m)], dtype=float)
-    ss = np.zeros((m, m))
+    cov = np.zeros((m, m))
     for j, k in _pairs(m):
-        ss[j, k] = ss[k, j] = row[f"ss_{j}_{k}"]
-    center = np.array([row[f"c_{i}"] for i in range(m)], dtype=float)
-    mean_u = s / n
-    cov = ss - n * np.outer(mean_u, mean_u)
-    means = center + mean_u
+        cov[j, k] = cov[k, j] = row[f"v_{j}_{k}"]
+    means = np.array([row[f"a_{i}"] for i in range(m)], dtype=float)
     active = np.array([row[f"hi_{i}"] > row[f"lo_{i}"] for i in range(p)], dtype=bool)
     coef = np.zeros(p)
     idx = np.flatnonzero(active)

@@ -31,16 +31,19 @@ def step_pairs(rows: DataFrame, drop_last: int | None = None) -> DataFrame:
 
 
 def linear_step_fits(rows: DataFrame, features: list[str], expanding: bool = False, drop_last: int | None = None) -> DataFrame:
-    """One least-squares fit per step: ``step, year, month, next_year, next_month, n, intercept, coef``."""
-    train = rows.where("is_train")
-    moments = group_moments(train, ["year", "month"], features, "price")
-    all_pairs = month_pairs(train.select("year", "month").distinct())
+    """One least-squares fit per step: ``step, year, month, next_year, next_month, n, intercept, coef``.
+
+    The train rows are read once, into one moment row per month; the month
+    pairs, the expanding sums and the solves all work on that small table.
+    """
+    moments = group_moments(rows.where("is_train"), ["year", "month"], features, "price")
+    all_pairs = month_pairs(moments.select("year", "month"))
     stepped = moments.join(F.broadcast(all_pairs), ["year", "month"])
     if expanding:
         stepped = cumulative_moments(stepped, "step", len(features))
     fits = solve_least_squares(stepped.drop("year", "month", "next_year", "next_month"), ["step"], len(features))
-    pairs = step_pairs(rows, drop_last)
-    return pairs.join(F.broadcast(fits), "step")
+    pairs = all_pairs if drop_last is None else training_horizon(all_pairs, drop_last)
+    return paired_steps(pairs).join(F.broadcast(fits), "step")
 
 
 def score_with_fits(rows: DataFrame, fits: DataFrame, features: list[str]) -> DataFrame:
