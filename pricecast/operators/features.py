@@ -81,12 +81,14 @@ def top_category(kept: DataFrame) -> DataFrame:
 def with_indicator(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """Add ``indicator``: 1.0 for the most frequent kept category, else 0.0.
 
-    The top category is a single row, so it is broadcast.
+    The top category is one value, found in one small job over the category
+    counts and used as a literal, so plans that use the indicator stay a
+    plain scan and projection.
     """
-    top = F.broadcast(top_category(kept))
-    joined = rows.crossJoin(top)
-    flag = F.when(F.col("category") == F.col("top_category"), 1.0).otherwise(0.0)
-    return joined.withColumn("indicator", flag).drop("top_category")
+    top = top_category(kept).first()
+    name = top["top_category"] if top is not None else None
+    flag = F.when(F.col("category") == F.lit(name), 1.0).otherwise(0.0) if name is not None else F.lit(0.0)
+    return rows.withColumn("indicator", flag)
 
 
 def one_hot_categories(kept: DataFrame) -> DataFrame:

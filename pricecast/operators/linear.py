@@ -2,9 +2,9 @@
 
 Each group (a month, or all months up to a step) gets its own regression
 with intercept.  Instead of one MLlib fit per group, the data is read once:
-a grouped aggregate gathers the count, means and population co-moments of
-the features and label with Spark's numerically stable ``avg`` and
-``covar_pop``.  The small per-group moment table (one row per month) is then
+a grouped aggregate gathers the count, sums and sums of products of the
+features and label, shifted by one global centre to keep them well
+conditioned.  The small per-group moment table (one row per month) is then
 solved with NumPy inside ``mapInPandas`` and the coefficients are joined
 back to the rows to score.
 
@@ -41,19 +41,35 @@ def _pairs(m: int) -> list[tuple[int, int]]:
 def group_moments(rows: DataFrame, group_cols: list[str], features: list[str], label: str) -> DataFrame:
     """Per group: n, means, population co-moments, and min/max of each feature.
 
-    One grouped aggregate with Spark's numerically stable ``avg`` and
-    ``covar_pop`` (online updates merged pairwise), combined map-side, so the
-    shuffle carries one row per group and partition.  Columns: ``n``,
+    Values are shifted by one global centre (the overall means) so that sums
+    of products stay well conditioned; the grouped aggregate is plain sums, combined map-side,
+    so the shuffle carries one row per group and partition.  Columns: ``n``,
     ``a_i`` (means, label last), ``v_j_k`` (co-moments, j <= k), ``lo_i``,
     ``hi_i``.
     """
     cols = features + [label]
+    m = len(cols)
+    # The centre only conditions the sums, so one small eager job is enough;
+    # as literals it keeps the main plan a single scan and aggregate.
+    center_row = rows.agg(*[F.avg(c).alias(f"c{i}") for i, c in enumerate(cols)]).first()
+    center = [float(center_row[f"c{i}"] or 0.0) for i in range(m)]
+    shifted = rows.select(
+        *group_cols,
+        *[(F.col(c) - F.lit(center[i])).alias(f"__u_{i}") for i, c in enumerate(cols)],
+        *[F.col(c).alias(f"__x_{i}") for i, c in enumerate(features)],
+    )
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"a_{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_pop(cols[j], cols[k]).alias(f"v_{j}_{k}") for j, k in _pairs(len(cols))]
-    aggs += [F.min(c).alias(f"lo_{i}") for i, c in enumerate(features)]
-    aggs += [F.max(c).alias(f"hi_{i}") for i, c in enumerate(features)]
-    return rows.groupBy(*group_cols).agg(*aggs)
+    aggs += [F.sum(f"__u_{i}").alias(f"__s_{i}") for i in range(m)]
+    aggs += [F.sum(F.col(f"__u_{j}") * F.col(f"__u_{k}")).alias(f"__q_{j}_{k}") for j, k in _pairs(m)]
+    aggs += [F.min(f"__x_{i}").alias(f"lo_{i}") for i in range(len(features))]
+    aggs += [F.max(f"__x_{i}").alias(f"hi_{i}") for i in range(len(features))]
+    sums = shifted.groupBy(*group_cols).agg(*aggs)
+    mean_u = {i: F.col(f"__s_{i}") / F.col("n") for i in range(m)}
+    out = sums.withColumns({f"a_{i}": F.lit(center[i]) + mean_u[i] for i in range(m)})
+    out = out.withColumns(
+        {f"v_{j}_{k}": F.col(f"__q_{j}_{k}") / F.col("n") - mean_u[j] * mean_u[k] for j, k in _pairs(m)}
+    )
+    return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
 def cumulative_moments(moments: DataFrame, order_col: str, n_features: int) -> DataFrame:

@@ -113,7 +113,7 @@ def tree_backtest(
     run_dir: str,
     expanding: bool = False,
     drop_last: int | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Scored eval rows of a tree backtest (``forest`` or ``boosted``).
 
