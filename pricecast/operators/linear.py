@@ -69,7 +69,7 @@ def group_moments(rows: DataFrame, group_cols: list[str], features: list[str], l
     out = out.withColumns(
         {f"v_{j}_{k}": F.col(f"__q_{j}_{k}") / F.col("n") - mean_u[j] * mean_u[k] for j, k in _pairs(m)}
     )
-    return out.drop(*[c for c in out.columns if c.startswith("__")])
+    return out.drop(*[f"__s_{i}" for i in range(m)], *[f"__q_{j}_{k}" for j, k in _pairs(m)])
 
 
 def cumulative_moments(moments: DataFrame, order_col: str, n_features: int) -> DataFrame:

@@ -43,8 +43,8 @@ def compare_models(rows: DataFrame, kinds: tuple[str, ...] = ("linear", "forest"
     scored = []
     for kind in kinds:
         if kind == "linear":
-            fit = fit_groups(train.withColumn("__g", F.lit(1)), ["__g"], LINEAR_COMPARISON_FEATURES, "price")
-            s = test.withColumn("__g", F.lit(1)).join(F.broadcast(fit), "__g")
+            fit = fit_groups(train.withColumn("model_group", F.lit(1)), ["model_group"], LINEAR_COMPARISON_FEATURES, "price")
+            s = test.withColumn("model_group", F.lit(1)).join(F.broadcast(fit), "model_group")
             s = s.withColumn("prediction", prediction(LINEAR_COMPARISON_FEATURES))
         else:
             s = tree_pipeline(kind, MODEL_FEATURES).fit(train).transform(test)
