@@ -36,9 +36,13 @@ def with_positions(df: DataFrame, order_cols: list[str], out: str = "pos") -> Da
     sorted, each partition counts its rows, and a partition's offset is the
     sum of the counts before it (one row per partition).  The ranged table is
     checkpointed first, so the sampled range bounds are fixed for both uses.
-    Ties in ``order_cols`` get distinct, arbitrary consecutive positions.
+    Ties in ``order_cols`` get distinct, arbitrary consecutive positions.  The
+    partition offsets are one row per range partition, so they are broadcast.
     """
-    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # A tie-breaker lets range partitioning split a run of equal keys (for
+    # example many copies of one row) over several partitions.
+    keys = [*order_cols, "__tie"]
+    ranged = df.withColumn("__tie", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumns({"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()})
     frozen = tagged.checkpoint(eager=True)
     counts = frozen.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
@@ -46,4 +50,4 @@ def with_positions(df: DataFrame, order_cols: list[str], out: str = "pos") -> Da
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     joined = frozen.join(F.broadcast(offsets.select("__part", "__first", "__offset")), "__part")
     pos = F.col("__offset") + (F.col("__row") - F.col("__first")) + 1
-    return joined.withColumn(out, pos).drop("__part", "__row", "__first", "__offset")
+    return joined.withColumn(out, pos).drop("__part", "__row", "__first", "__offset", "__tie")

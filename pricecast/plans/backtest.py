@@ -121,7 +121,7 @@ def tree_backtest(
     only steps whose next month has eval rows are fitted.  The step list is
     one row per month, so it is small enough to drive the fits.
     """
-    staged = stage(rows, f"{run_dir}/model_table", partition_by=["year", "month"])
+    staged = stage(rows, f"{run_dir}/model_table", cluster_by=["year", "month", "row_index"])
     pairs = step_pairs(staged, drop_last)
     steps = scorable_steps(pairs, staged.where(~F.col("is_train")))
     step_list = [r.asDict() for r in steps.orderBy("step").collect()]

@@ -458,7 +458,7 @@ def walk_forward_expanding_boosted(spark: SparkSession, data_dir: str) -> DataFr
 
 def _fit_tree_months(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
-    staged = stage(rows, f"{new_run_dir(spark, f'fit-{kind}')}/model_table", partition_by=["year", "month"])
+    staged = stage(rows, f"{new_run_dir(spark, f'fit-{kind}')}/model_table", cluster_by=["year", "month", "row_index"])
     months = [(r["year"], r["month"]) for r in staged.where("is_train").select("year", "month").distinct().collect()]
     fitted = fit_per_month(staged, sorted(months), kind)
     counts = staged.where("is_train").groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"))
@@ -617,4 +617,5 @@ def read_observation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate delivered CSV lines: valid rows to the table, the rest to quarantine."""
     run_dir = new_run_dir(spark, "csv-load")
     lines = read_csv_lines(spark, table_path(data_dir, "obs_csv_lines"))
-    return load_deliveries(lines, f"{run_dir}/observations", f"{run_dir}/quarantine")
+    valid, _ = load_deliveries(lines, f"{run_dir}/deliveries")
+    return valid

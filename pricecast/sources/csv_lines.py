@@ -103,12 +103,18 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_id", "line", "reason")
 
 
-def load_deliveries(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write valid rows and quarantined lines, and return the valid rows as written."""
-    parsed = parse_lines(lines).cache()
-    try:
-        valid_rows(parsed).write.mode("overwrite").parquet(table_dir)
-        quarantine(parsed).write.mode("overwrite").parquet(quarantine_dir)
-    finally:
-        parsed.unpersist()
-    return lines.sparkSession.read.parquet(table_dir)
+def load_deliveries(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once and write every line under ``out_dir/status=valid|quarantined``.
+
+    One pass writes both outcomes; returns (valid rows, quarantined lines)
+    read back from the written folders.
+    """
+    parsed = parse_lines(lines).withColumn(
+        "status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+    )
+    parsed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    spark = lines.sparkSession
+    written = spark.read.schema(parsed.schema).parquet(out_dir)
+    return valid_rows(written.where(F.col("status") == "valid")), quarantine(
+        written.where(F.col("status") == "quarantined")
+    )

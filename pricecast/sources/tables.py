@@ -77,18 +77,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/pricecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def stage(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back.
 
     Used to cut lineage before a table is reused by many jobs (for example
-    one model fit per month): later jobs read the written files, pruned by
-    partition, instead of recomputing the cleaning plan, and a lost executor
-    costs nothing already written.
+    one model fit per month): later jobs read the written files instead of
+    recomputing the cleaning plan, and a lost executor costs nothing already
+    written.  With ``cluster_by`` the rows are range-partitioned on those
+    columns first, so each file covers a narrow key range and filters on the
+    leading columns skip whole files and row groups by their statistics;
+    the last column should split large runs of equal leading keys.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
