@@ -27,7 +27,15 @@ from pricecast.plans.comparison import compare_models
 from pricecast.plans.publish import forecast_messages, publish
 from pricecast.schema import MODEL_FEATURES, NUMERIC_FEATURES, SALES_COLUMNS, SEASON_COLUMNS
 from pricecast.sources.csv_lines import load_deliveries
-from pricecast.sources.tables import new_run_dir, read_csv_lines, read_messages, read_observations, stage, table_path
+from pricecast.sources.tables import (
+    new_run_dir,
+    read_csv_lines,
+    read_messages,
+    read_observations,
+    shared_dir,
+    stage,
+    table_path,
+)
 from pricecast.streaming import forecasts as streams
 
 log = logging.getLogger(__name__)
@@ -125,7 +133,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations with a date, numbered in ascending (date, index) order."""
-    new_run_dir(spark, "positions")
+    shared_dir(spark)
     obs = observations(spark, data_dir).where(F.col("obs_date").isNotNull())
     obs = obs.select("obs_date", "row_index", "average_price")
     ordered = projections.with_positions(obs, ["obs_date", "row_index"])
@@ -223,14 +231,15 @@ def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiling pass in one long table ``section, item, idx, metric, value``.
 
-    Sections: preview (first ten rows), density, skewness, outliers,
-    category_share, category_mean.
+    Sections: preview (first ten rows, ``idx`` = row index, one row per
+    numeric column), density (``idx`` = grid point, metrics x and density),
+    skewness, outliers (kept and removed counts and shares), category_share
+    and category_mean.
     """
     obs = observations(spark, data_dir)
     lab = feat.with_label_and_category(obs)
     fences = outliers.compute_fences(lab, "price")
     kept_rows = feat.kept_rows(lab, fences)
-    schema = "section string, item string, idx int, metric string, value double"
 
     def long(df: DataFrame, section: str, item, idx, metrics: list[str]) -> DataFrame:
         stacked = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in metrics)
@@ -241,9 +250,8 @@ def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"stack({len(metrics)}, {stacked}) AS (metric, value)"),
         )
 
-    prev = preview_rows(spark, data_dir).withColumn("__i", F.monotonically_increasing_id())
     parts = [
-        long(prev, "preview", F.col("type"), F.col("row_index"), SALES_COLUMNS + ["year", "month"]),
+        long(preview_rows(spark, data_dir), "preview", F.col("type"), F.col("row_index"), SALES_COLUMNS + ["year", "month"]),
         long(profiling.feature_density(obs, SALES_COLUMNS), "density", F.col("feature"), F.col("i"), ["x", "density"]),
         long(profiling.feature_skewness(obs, SALES_COLUMNS), "skewness", F.col("feature"), F.lit(None), ["skewness"]),
         long(outliers.outlier_share(lab, "price", fences), "outliers", F.col("kind"), F.lit(None), ["n", "pct"]),
@@ -251,9 +259,9 @@ def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         long(profiling.category_mean(kept_rows), "category_mean", F.col("category"), F.lit(None), ["avg_price"]),
     ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*[F.col(c.split()[0]) for c in schema.split(", ")])
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # ---------------------------------------------------------------- features
