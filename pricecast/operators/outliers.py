@@ -5,19 +5,20 @@ requested share of values at or below it) or approximate, from Spark's
 Greenwald-Khanna sketch at a given relative rank error.
 
 The exact path first counts rows per distinct value, which Spark combines
-map-side before the shuffle; only the distinct values (bounded by the price
-resolution, cents) are then ranked.  The approximate path is one streaming
-pass with a fixed-size sketch and suits tables of any size.
+map-side before the shuffle, and ranks the distinct values with a
+distributed running sum.  The approximate path is one streaming pass with a
+fixed-size sketch.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import is_number, pct_half_up
+from pricecast.operators.projections import with_running_sum
 
 
 @dataclass(frozen=True)
@@ -34,21 +35,20 @@ def exact_quartiles(df: DataFrame, col: str, probs: tuple[float, ...] = (0.25, 0
     """One row with one column ``q<i>`` per probability: exact, non-interpolated.
 
     Values are those neither NULL nor NaN, repeats counted.  For probability
-    p the result is the smallest value v with count(x <= v) >= p * n.  With no
-    values the row holds NULLs.
+    p the result is the smallest value v with count(x <= v) >= p * n.  Rows
+    are first counted per distinct value (combined map-side), then the
+    distinct values get running counts from a distributed running sum; no
+    step holds all values in one task.  With no values the row holds NULLs.
     """
     counts = df.where(is_number(col)).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    # One row per distinct value; ordering them needs a single partition,
-    # sized by the number of distinct prices, not by the rows.
-    ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns(
-        {"cum": F.sum("c").over(ordered), "n": F.sum("c").over(Window.partitionBy())}
-    )
+    ranked = with_running_sum(counts, ["v"], "c", "cum")
+    total = counts.agg(F.sum("c").alias("n"))
+    joined = ranked.crossJoin(F.broadcast(total))
     aggs = [
         F.min(F.when(F.col("cum") >= F.ceil(F.lit(p) * F.col("n")), F.col("v"))).alias(f"q{i}")
         for i, p in enumerate(probs)
     ]
-    return ranked.agg(*aggs)
+    return joined.agg(*aggs)
 
 
 def approx_quartiles(df: DataFrame, col: str, rel_error: float = 0.05, probs: tuple[float, ...] = (0.25, 0.75)) -> DataFrame:

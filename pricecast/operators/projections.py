@@ -28,26 +28,30 @@ def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFra
     return ordered.limit(n)
 
 
-def with_positions(df: DataFrame, order_cols: list[str], out: str = "pos") -> DataFrame:
-    """Add the 1-based position of every row in ``order_cols`` order.
-
-    A plain ``row_number()`` over an unpartitioned window would pull the
-    whole table into one task.  Instead the rows are range-partitioned and
-    sorted, each partition counts its rows, and a partition's offset is the
-    sum of the counts before it (one row per partition).  The ranged table is
-    checkpointed first, so the sampled range bounds are fixed for both uses.
-    Ties in ``order_cols`` get distinct, arbitrary consecutive positions.  The
-    partition offsets are one row per range partition, so they are broadcast.
+def with_running_sum(df: DataFrame, order_cols: list[str], weight: str | None, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over all rows up to and including this one in ``order_cols`` order.
+
+    With ``weight=None`` every row weighs 1, which numbers the rows.  An
+    unpartitioned running window would pull the whole table into one task.
+    Instead the rows are range-partitioned, each partition sums its weights,
+    a partition's offset is the total of the partitions before it (one row
+    per partition, broadcast), and the running sum inside each partition is
+    added to it.  The ranged table is checkpointed first, so the sampled
+    range bounds are the same for both uses.  A tie-breaker lets range
+    partitioning split runs of equal keys; ties get an arbitrary order.
     """
-    # A tie-breaker lets range partitioning split a run of equal keys (for
-    # example many copies of one row) over several partitions.
     keys = [*order_cols, "__tie"]
-    ranged = df.withColumn("__tie", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumns({"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()})
-    frozen = tagged.checkpoint(eager=True)
-    counts = frozen.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    w = F.lit(1) if weight is None else F.col(weight)
+    ranged = df.withColumns({"__tie": F.monotonically_increasing_id(), "__w": w}).repartitionByRange(*keys)
+    frozen = ranged.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = frozen.groupBy("__part").agg(F.sum("__w").alias("__total"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = frozen.join(F.broadcast(offsets.select("__part", "__first", "__offset")), "__part")
-    pos = F.col("__offset") + (F.col("__row") - F.col("__first")) + 1
-    return joined.withColumn(out, pos).drop("__part", "__row", "__first", "__offset", "__tie")
+    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__total").over(before), F.lit(0)))
+    within = Window.partitionBy("__part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = frozen.join(F.broadcast(offsets.select("__part", "__offset")), "__part")
+    return joined.withColumn(out, F.col("__offset") + F.sum("__w").over(within)).drop("__part", "__offset", "__tie", "__w")
+
+
+def with_positions(df: DataFrame, order_cols: list[str], out: str = "pos") -> DataFrame:
+    """Add the 1-based position of every row in ``order_cols`` order, computed without one task."""
+    return with_running_sum(df, order_cols, None, out)
