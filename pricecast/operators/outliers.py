@@ -5,8 +5,7 @@ requested share of values at or below it) or approximate, from Spark's
 Greenwald-Khanna sketch at a given relative rank error.
 
 The exact path first counts rows per distinct value, which Spark combines
-map-side before the shuffle, and ranks the distinct values with a
-distributed running sum.  The approximate path is one streaming pass with a
+map-side before the shuffle, and then ranks only the distinct values.  The approximate path is one streaming pass with a
 fixed-size sketch.
 """
 
@@ -14,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import is_number, pct_half_up
@@ -31,17 +30,28 @@ class Fences:
     upper: float | None
 
 
+# Up to this many distinct values are ranked in one ordered window (a few
+# megabytes in one task); beyond it the ranking is a distributed running sum.
+SINGLE_TASK_DISTINCT_VALUES = 1_000_000
+
+
 def exact_quartiles(df: DataFrame, col: str, probs: tuple[float, ...] = (0.25, 0.75)) -> DataFrame:
     """One row with one column ``q<i>`` per probability: exact, non-interpolated.
 
     Values are those neither NULL nor NaN, repeats counted.  For probability
     p the result is the smallest value v with count(x <= v) >= p * n.  Rows
-    are first counted per distinct value (combined map-side), then the
-    distinct values get running counts from a distributed running sum; no
-    step holds all values in one task.  With no values the row holds NULLs.
+    are first counted per distinct value (combined map-side).  The distinct
+    values are counted in one small job: when there are few (prices have a
+    fixed resolution) they are ranked in one ordered window; otherwise with
+    a distributed running sum, so no step holds all values in one task.
+    With no values the row holds NULLs.
     """
     counts = df.where(is_number(col)).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    ranked = with_running_sum(counts, ["v"], "c", "cum")
+    if counts.count() <= SINGLE_TASK_DISTINCT_VALUES:
+        ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counts.withColumn("cum", F.sum("c").over(ordered))
+    else:
+        ranked = with_running_sum(counts, ["v"], "c", "cum")
     total = counts.agg(F.sum("c").alias("n"))
     joined = ranked.crossJoin(F.broadcast(total))
     aggs = [

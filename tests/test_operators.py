@@ -155,3 +155,16 @@ def test_keyed_split_is_stable_and_repeats_share_a_side(spark):
     b = {r["row_index"]: r["is_train"] for r in feat.with_split(df.repartition(11)).collect()}
     assert a == b
     assert 0.7 < sum(a.values()) / len(a) < 0.9
+
+
+def test_exact_quartiles_distributed_path_agrees(spark, monkeypatch):
+    values = [float(v) for v in np.random.default_rng(7).integers(0, 2000, 3000)] + [None, float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "price double").repartition(5)
+    single = outliers.quartiles(df, "price").first()
+    monkeypatch.setattr(outliers, "SINGLE_TASK_DISTINCT_VALUES", 0)
+    spread = outliers.quartiles(df, "price").first()
+    clean = sorted(v for v in values if v is not None and not math.isnan(v))
+    n = len(clean)
+    want = (clean[math.ceil(0.25 * n) - 1], clean[math.ceil(0.75 * n) - 1])
+    assert (single["q1"], single["q3"]) == want
+    assert (spread["q1"], spread["q3"]) == want
