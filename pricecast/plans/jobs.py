@@ -21,7 +21,7 @@ from pricecast.operators import features as feat
 from pricecast.operators import outliers, periods, profiling, projections
 from pricecast.operators.linear import fit_groups
 from pricecast.operators.metrics import metric_report, regression_metrics
-from pricecast.operators.trees import fit_per_month, tree_pipeline
+from pricecast.operators.trees import fit_per_month
 from pricecast.plans import backtest
 from pricecast.plans.comparison import compare_models
 from pricecast.plans.publish import forecast_messages, publish
@@ -316,7 +316,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, kept rows on the train and eval side of the keyed split."""
-    rows = feat.with_split(with_calendar_parts(kept(spark, data_dir).where(F.col("obs_date").isNotNull())))
+    rows = _kept_with_split(spark, data_dir)
     return rows.groupBy("year", "month").agg(
         F.count_if(F.col("is_train")).alias("train_rows"),
         F.count_if(~F.col("is_train")).alias("eval_rows"),
@@ -325,14 +325,14 @@ def keyed_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- periods
 
-def _kept_split_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = feat.with_split(with_calendar_parts(kept(spark, data_dir).where(F.col("obs_date").isNotNull())))
-    return rows
+def _kept_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept rows with a date, their calendar month and their side of the keyed split."""
+    return feat.with_split(with_calendar_parts(kept(spark, data_dir).where(F.col("obs_date").isNotNull())))
 
 
 def month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train months numbered ascending, each paired with the next train month."""
-    rows = _kept_split_months(spark, data_dir)
+    rows = _kept_with_split(spark, data_dir)
     return periods.month_pairs(rows.where("is_train").select("year", "month").distinct())
 
 
@@ -343,7 +343,7 @@ def training_horizon(spark: SparkSession, data_dir: str, drop_last: int = 35) ->
 
 def scorable_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps whose next month has eval rows, with their count."""
-    rows = _kept_split_months(spark, data_dir)
+    rows = _kept_with_split(spark, data_dir)
     pairs = periods.month_pairs(rows.where("is_train").select("year", "month").distinct())
     return periods.scorable_steps(pairs, rows.where(~F.col("is_train")))
 
