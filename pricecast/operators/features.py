@@ -97,8 +97,7 @@ def one_hot_categories(kept: DataFrame) -> DataFrame:
     k categories give k-1 slots; the category with index k-1 gets all zeros.
     """
     idx = category_counts(kept)
-    k = idx.agg(F.count(F.lit(1)).alias("k"))
-    with_k = idx.crossJoin(F.broadcast(k))
+    with_k = idx.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy()))
     vec = F.expr(
         "transform(sequence(0, k - 2), i -> IF(i = CAST(category_index AS INT), 1.0D, 0.0D))"
     )
@@ -141,20 +140,21 @@ def model_table(obs: DataFrame, exact: bool = True, seasons: bool = False, k: fl
 def standardize(df: DataFrame, cols: list[str], out: str = "scaled") -> DataFrame:
     """Add array ``out`` of ``(x - mean) / sample stddev`` per column; a constant column gives 0.
 
-    Means and deviations are one global aggregate (a single row), broadcast
-    to every partition.
+    Means and deviations are one global aggregate, evaluated in one small
+    job and applied as literals.
     """
     stats = df.agg(
-        *[F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(cols)],
-        *[F.stddev_samp(c).alias(f"__sd_{i}") for i, c in enumerate(cols)],
-    )
-    joined = df.crossJoin(F.broadcast(stats))
-    scaled = [
-        F.when(F.col(f"__sd_{i}") > 0, (F.col(c) - F.col(f"__mean_{i}")) / F.col(f"__sd_{i}")).otherwise(F.lit(0.0))
-        for i, c in enumerate(cols)
-    ]
-    helper = [f"__mean_{i}" for i in range(len(cols))] + [f"__sd_{i}" for i in range(len(cols))]
-    return joined.withColumn(out, F.array(*scaled)).drop(*helper)
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+        *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(cols)],
+    ).first()
+    scaled = []
+    for i, c in enumerate(cols):
+        mean, sd = stats[f"m{i}"], stats[f"s{i}"]
+        if mean is None or sd is None or not sd > 0:
+            scaled.append(F.lit(0.0))
+        else:
+            scaled.append((F.col(c) - F.lit(float(mean))) / F.lit(float(sd)))
+    return df.withColumn(out, F.array(*scaled))
 
 
 def assemble(cols: list[str]):

@@ -11,6 +11,7 @@ fixed-size sketch.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -47,18 +48,18 @@ def exact_quartiles(df: DataFrame, col: str, probs: tuple[float, ...] = (0.25, 0
     With no values the row holds NULLs.
     """
     counts = df.where(is_number(col)).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    if counts.count() <= SINGLE_TASK_DISTINCT_VALUES:
+    size = counts.agg(F.count(F.lit(1)).alias("k"), F.sum("c").alias("n")).first()
+    n = int(size["n"] or 0)
+    if size["k"] <= SINGLE_TASK_DISTINCT_VALUES:
         ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = counts.withColumn("cum", F.sum("c").over(ordered))
     else:
         ranked = with_running_sum(counts, ["v"], "c", "cum")
-    total = counts.agg(F.sum("c").alias("n"))
-    joined = ranked.crossJoin(F.broadcast(total))
     aggs = [
-        F.min(F.when(F.col("cum") >= F.ceil(F.lit(p) * F.col("n")), F.col("v"))).alias(f"q{i}")
+        F.min(F.when(F.col("cum") >= F.lit(math.ceil(p * n)), F.col("v"))).alias(f"q{i}")
         for i, p in enumerate(probs)
     ]
-    return joined.agg(*aggs)
+    return ranked.agg(*aggs)
 
 
 def approx_quartiles(df: DataFrame, col: str, rel_error: float = 0.05, probs: tuple[float, ...] = (0.25, 0.75)) -> DataFrame:

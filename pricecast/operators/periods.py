@@ -36,8 +36,8 @@ def month_pairs(months: DataFrame) -> DataFrame:
 
 def training_horizon(pairs: DataFrame, drop_last: int = 1, max_steps: int | None = None) -> DataFrame:
     """Steps whose number is at most M - ``drop_last`` (and at most ``max_steps``)."""
-    total = pairs.agg(F.count(F.lit(1)).alias("__m"))
-    limited = pairs.crossJoin(F.broadcast(total)).where(F.col("step") <= F.col("__m") - F.lit(drop_last))
+    total = pairs.withColumn("__m", F.count(F.lit(1)).over(Window.partitionBy()))
+    limited = total.where(F.col("step") <= F.col("__m") - F.lit(drop_last))
     if max_steps is not None:
         limited = limited.where(F.col("step") <= F.lit(max_steps))
     return limited.drop("__m")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import category_or_null, is_number, pct_half_up
@@ -32,8 +32,9 @@ def daily_mean(df: DataFrame, col: str = "price", date_col: str = "obs_date") ->
 def category_share(df: DataFrame, col: str = "category") -> DataFrame:
     """Rows per category (blank as NULL) and their share of all rows, half-up to 1 decimal."""
     counts = df.groupBy(category_or_null(col).alias("category")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).select("category", "n", pct_half_up("n", "__total").alias("pct"))
+    # One row per category: the total over all of them is a small window.
+    with_total = counts.withColumn("__total", F.sum("n").over(Window.partitionBy()))
+    return with_total.select("category", "n", pct_half_up("n", "__total").alias("pct"))
 
 
 def category_share_by_month(df: DataFrame, col: str = "category", date_col: str = "obs_date") -> DataFrame:

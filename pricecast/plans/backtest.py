@@ -47,13 +47,16 @@ def linear_step_fits(rows: DataFrame, features: list[str], expanding: bool = Fal
 
 
 def score_with_fits(rows: DataFrame, fits: DataFrame, features: list[str]) -> DataFrame:
-    """Eval rows of each step's next month with ``step`` and ``prediction``.
+    """Eval rows of each step's next month with ``step``, the step's train
+    month (``train_year``, ``train_month``) and ``prediction``.
 
     The fit table has one row per month, so it is broadcast to the eval rows.
     """
     eval_rows = rows.where(~F.col("is_train"))
     keyed = fits.select(
         "step",
+        F.col("year").alias("train_year"),
+        F.col("month").alias("train_month"),
         F.col("next_year").alias("year"),
         F.col("next_month").alias("month"),
         "intercept",

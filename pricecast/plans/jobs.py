@@ -397,12 +397,13 @@ def walk_forward_linear_seasons(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _linear_step_metrics(spark: SparkSession, data_dir: str, p: int = 8) -> DataFrame:
-    rows = model_rows(spark, data_dir)
-    fits = backtest.linear_step_fits(rows, MODEL_FEATURES)
-    scored = backtest.score_with_fits(rows, fits, MODEL_FEATURES)
-    metrics = regression_metrics(scored, ["step"], p=p)
-    steps = fits.select("step", "year", "month", "next_year", "next_month")
-    return metrics.join(F.broadcast(steps), "step")
+    """Per step of the single-month linear backtest: months, n, RMSE, R2, adjusted R2."""
+    scored = backtest.score_linear(model_rows(spark, data_dir))
+    keys = ["step", "train_year", "train_month", "year", "month"]
+    metrics = regression_metrics(scored, keys, p=p)
+    return metrics.withColumnsRenamed(
+        {"year": "next_year", "month": "next_month"}
+    ).withColumnsRenamed({"train_year": "year", "train_month": "month"})
 
 
 def rmse_per_step(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -106,3 +107,29 @@ def test_constant_feature_gets_zero_weight_and_singular_fit_is_dropped(spark):
     fit = fit_groups(rows, ["g"], ["a", "c"], "y").where("g = 1").first()
     assert fit["coef"][1] == 0.0
     assert fit["coef"][0] == pytest.approx(2.05, rel=1e-9)
+
+
+def test_step_metrics_match_refit(spark, sf001):
+    rows = brute.model_rows(sf001)
+    scored = brute.backtest(rows, brute.FEATURES)
+    train = rows[rows["is_train"]]
+    months = sorted(set(zip(train["year"], train["month"])))
+    got = {r["step"]: r for r in jobs.adjusted_r2_per_step(spark, sf001).collect()}
+    rmse = {r["step"]: r["rmse"] for r in jobs.rmse_per_step(spark, sf001).collect()}
+    report = {r["step"]: r for r in jobs.step_metric_report(spark, sf001).collect()}
+    assert sorted(got) == sorted(scored["step"].unique())
+    for step, part in scored.groupby("step"):
+        y = part["price"].to_numpy(float)
+        err = y - part["prediction"].to_numpy(float)
+        n = len(y)
+        sst = ((y - y.mean()) ** 2).sum()
+        r2 = None if sst == 0 else 1 - (err**2).sum() / sst
+        adj = None if r2 is None or n <= 9 else 1 - (1 - r2) * (n - 1) / (n - 9)
+        row = got[step]
+        assert (row["year"], row["month"]) == months[step - 1]
+        assert (row["next_year"], row["next_month"]) == months[step]
+        assert row["n"] == n
+        assert rmse[step] == pytest.approx(float(np.sqrt((err**2).mean())), rel=1e-7)
+        assert row["r2"] == (None if r2 is None else pytest.approx(r2, rel=1e-6, abs=1e-9))
+        assert row["adj_r2"] == (None if adj is None else pytest.approx(adj, rel=1e-6, abs=1e-9))
+        assert report[step]["rmse"] == pytest.approx(round(rmse[step], 4), abs=1e-12)
