@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import category_or_null, is_number, pct_half_up
+from pricecast.sources.tables import shared_dir
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -113,7 +114,9 @@ def feature_density(df: DataFrame, cols: list[str], points: int = 200, cut: floa
     double precision: the result equals the full sum over all values and
     grid points, at a cost that grows with distinct values, not rows x points.
     """
-    stats = _feature_stats(df, cols, points, cut)
+    # One row per profiled column, checkpointed: the grid and the join read it.
+    shared_dir(df.sparkSession)
+    stats = _feature_stats(df, cols, points, cut).checkpoint(eager=True)
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])).alias("kv"))
     values = long.select("kv.*").where(is_number("v")).groupBy("feature", "v").agg(F.count(F.lit(1)).alias("c"))
     # One row per profiled column: broadcast.

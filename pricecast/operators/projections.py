@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricecast.sources.tables import shared_dir
+
 
 def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Drop the named columns; names that do not exist are ignored."""
@@ -40,6 +42,7 @@ def with_running_sum(df: DataFrame, order_cols: list[str], weight: str | None, o
     range bounds are the same for both uses.  A tie-breaker lets range
     partitioning split runs of equal keys; ties get an arbitrary order.
     """
+    shared_dir(df.sparkSession)
     keys = [*order_cols, "__tie"]
     w = F.lit(1) if weight is None else F.col(weight)
     ranged = df.withColumns({"__tie": F.monotonically_increasing_id(), "__w": w}).repartitionByRange(*keys)

@@ -15,7 +15,7 @@ from pricecast.operators.linear import cumulative_moments, group_moments, predic
 from pricecast.operators.periods import month_pairs, paired_steps, scorable_steps, training_horizon
 from pricecast.operators.trees import fit_and_score_steps
 from pricecast.schema import MODEL_FEATURES
-from pricecast.sources.tables import stage
+from pricecast.sources.tables import shared_dir, stage
 
 
 def step_pairs(rows: DataFrame, drop_last: int | None = None) -> DataFrame:
@@ -33,10 +33,12 @@ def step_pairs(rows: DataFrame, drop_last: int | None = None) -> DataFrame:
 def linear_step_fits(rows: DataFrame, features: list[str], expanding: bool = False, drop_last: int | None = None) -> DataFrame:
     """One least-squares fit per step: ``step, year, month, next_year, next_month, n, intercept, coef``.
 
-    The train rows are read once, into one moment row per month; the month
-    pairs, the expanding sums and the solves all work on that small table.
+    The train rows are read once, into one moment row per month that is
+    checkpointed to the shared folder; the month pairs, the expanding sums
+    and the solves all read that small table.
     """
-    moments = group_moments(rows.where("is_train"), ["year", "month"], features, "price")
+    shared_dir(rows.sparkSession)
+    moments = group_moments(rows.where("is_train"), ["year", "month"], features, "price").checkpoint(eager=True)
     all_pairs = month_pairs(moments.select("year", "month"))
     stepped = moments.join(F.broadcast(all_pairs), ["year", "month"])
     if expanding:
@@ -95,8 +97,10 @@ def volume_only_fits(rows: DataFrame) -> DataFrame:
     )
     slope = F.when(F.col("__var") > 0, F.col("__cov") / F.col("__var")).otherwise(F.lit(0.0))
     fits = fits.withColumn("slope", slope).withColumn("intercept", F.col("__my") - F.col("slope") * F.col("__mx"))
-    pairs = step_pairs(rows)
-    fits = fits.select("year", "month", "slope", "intercept")
+    # One row per train month, checkpointed so the pairs and the fits read it once.
+    shared_dir(rows.sparkSession)
+    fits = fits.select("year", "month", "slope", "intercept").checkpoint(eager=True)
+    pairs = paired_steps(month_pairs(fits.select("year", "month")))
     return pairs.join(F.broadcast(fits), ["year", "month"])
 
 

@@ -32,7 +32,6 @@ from pricecast.sources.tables import (
     read_csv_lines,
     read_messages,
     read_observations,
-    shared_dir,
     stage,
     table_path,
 )
@@ -133,7 +132,6 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations with a date, numbered in ascending (date, index) order."""
-    shared_dir(spark)
     obs = observations(spark, data_dir).where(F.col("obs_date").isNotNull())
     obs = obs.select("obs_date", "row_index", "average_price")
     ordered = projections.with_positions(obs, ["obs_date", "row_index"])
