@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.operators.linear import cumulative_moments, group_moments, prediction, solve_least_squares
+from pricecast.operators.metrics import metric_report, regression_metrics
 from pricecast.operators.periods import month_pairs, paired_steps, scorable_steps, training_horizon
 from pricecast.operators.trees import fit_and_score_steps
 from pricecast.schema import MODEL_FEATURES
@@ -133,3 +134,16 @@ def tree_backtest(
     steps = scorable_steps(pairs, staged.where(~F.col("is_train")))
     step_list = [r.asDict() for r in steps.orderBy("step").collect()]
     return fit_and_score_steps(staged, step_list, kind, f"{run_dir}/scored", expanding, parallelism=parallelism)
+
+
+def step_metrics(scored: DataFrame, pairs: DataFrame, p: int) -> DataFrame:
+    """Per scored step: train month, scored month, ``n, rmse, r2, adj_r2``
+    (``p`` predictors), rounded half-even to four decimals.
+
+    The metrics are one grouped aggregate over the scored rows; the step
+    table has one row per month, so it is broadcast onto the result.
+    """
+    m = metric_report(regression_metrics(scored, ["step"], p=p))
+    return m.join(F.broadcast(pairs), "step").select(
+        "step", "year", "month", "next_year", "next_month", "n", "rmse", "r2", "adj_r2"
+    )

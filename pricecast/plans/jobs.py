@@ -428,6 +428,18 @@ def step_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("step", "n", "rmse", "r2", "adj_r2")
 
 
+def tree_step_metrics(spark: SparkSession, data_dir: str, kind: str = "boosted") -> DataFrame:
+    """Per step of a single-month tree backtest (boosted by default): the train
+    month, the scored month, n, RMSE, R2 and adjusted R2 with the model's eight
+    predictors, rounded half-even to four decimals."""
+    run_dir = new_run_dir(spark, f"step-metrics-{kind}")
+    scored = backtest.tree_backtest(model_rows(spark, data_dir), kind, run_dir)
+    # Scored rows carry only the step number; the month pairs come from the
+    # staged model table the backtest wrote.
+    pairs = backtest.step_pairs(spark.read.parquet(f"{run_dir}/model_table"))
+    return backtest.step_metrics(scored, pairs, len(MODEL_FEATURES))
+
+
 def rmse_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of the single-month linear backtest per step and category."""
     scored = backtest.score_linear(model_rows(spark, data_dir))
@@ -607,6 +619,11 @@ def stream_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_sink(spark, f"{run_dir}/sink", schema)
 
 
+def forecast_series_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appended series reduced to one row per forecast date, latest delivery winning."""
+    return streams.latest_per_date(stream_forecast_series(spark, data_dir))
+
+
 def forecast_consumer(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
     """The consumer end to end: decode the stream, keep the first 16 messages, append them."""
     run_dir = new_run_dir(spark, "consumer")

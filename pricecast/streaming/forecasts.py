@@ -144,3 +144,26 @@ def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
         return spark.read.parquet(sink)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def latest_per_date(series: DataFrame) -> DataFrame:
+    """One row per forecast date of a series table: the latest delivery wins.
+
+    A forecast date can be published more than once (a rerun backtest, a
+    redelivered message).  Of the well-formed records of a date, the one with
+    the highest topic offset is kept; equal offsets (the same message stored
+    twice) fall back to the larger values, so the pick does not depend on the
+    row order.  ``deliveries`` counts the well-formed records of the date.
+    The max of a struct aggregates partially before the shuffle, so a date
+    holding a large share of the messages is combined map-side, not in one task.
+    """
+    good = series.where(F.col("corrupt").isNull() & F.col("obs_date").isNotNull())
+    latest = F.max(F.struct("msg_offset", "avg_actual", "avg_prediction")).alias("__latest")
+    per_date = good.groupBy("obs_date").agg(latest, F.count(F.lit(1)).alias("deliveries"))
+    return per_date.select(
+        "obs_date",
+        F.col("__latest.msg_offset").alias("msg_offset"),
+        F.col("__latest.avg_actual").alias("avg_actual"),
+        F.col("__latest.avg_prediction").alias("avg_prediction"),
+        "deliveries",
+    )

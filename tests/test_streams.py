@@ -100,3 +100,46 @@ def test_empty_topic_gives_empty_sink(spark):
     pq.write_table(empty, os.path.join(src, "part-0.parquet"))
     streams.run_first_n(streams.message_stream(spark, src).select("msg_offset", "value"), 16, f"{out}/sink", f"{out}/checkpoint")
     assert streams.read_sink(spark, f"{out}/sink", "msg_offset bigint, value binary").count() == 0
+
+
+def _latest_brute(rows: list[tuple]) -> list[tuple]:
+    """Plain-Python latest-delivery reduction of series rows."""
+    best: dict = {}
+    count: dict = {}
+    for off, d, actual, pred, corrupt in rows:
+        if corrupt is not None or d is None:
+            continue
+        count[d] = count.get(d, 0) + 1
+        # A null field orders below every value, as in Spark's struct ordering.
+        key = tuple((v is not None, v if v is not None else 0) for v in (off, actual, pred))
+        if d not in best or key > best[d][0]:
+            best[d] = (key, (off, actual, pred))
+    return [(d, *best[d][1], count[d]) for d in best]
+
+
+def test_latest_per_date_on_hand_built_rows(spark):
+    import datetime as dt
+
+    d1, d2, d3 = dt.date(2016, 1, 3), dt.date(2016, 1, 10), dt.date(2016, 1, 17)
+    # Series rows made up for the test: a redelivered date, the same offset
+    # stored twice with different values, a corrupt latest record, a null date.
+    rows = [
+        (1, d1, 1.10, 1.20, None),
+        (4, d1, 1.15, 1.25, None),
+        (2, d2, 1.30, 1.40, None),
+        (2, d2, 1.30, 1.45, None),
+        (3, d3, 1.50, 1.60, None),
+        (7, d3, None, None, "bad json"),
+        (5, None, 1.0, 1.0, None),
+        (6, d2, 1.31, None, None),
+    ]
+    df = spark.createDataFrame(rows, "msg_offset bigint, obs_date date, avg_actual double, avg_prediction double, corrupt string")
+    assert_same_rows(spark_rows(streams.latest_per_date(df)), (["obs_date", "msg_offset", "avg_actual", "avg_prediction", "deliveries"], _latest_brute(rows)))
+
+
+def test_series_by_date_matches_brute_force(spark, sf001):
+    series = jobs.stream_forecast_series(spark, sf001)
+    _, rows = spark_rows(series.select("msg_offset", "obs_date", "avg_actual", "avg_prediction", "corrupt"))
+    got = spark_rows(jobs.forecast_series_by_date(spark, sf001))
+    assert got[0] == ["obs_date", "msg_offset", "avg_actual", "avg_prediction", "deliveries"]
+    assert_same_rows(got, (got[0], _latest_brute(rows)))

@@ -104,3 +104,30 @@ def test_chosen_linear_model_matches_least_squares(spark, first_months):
     want = intercept + train[feats].to_numpy(float) @ coef
     assert scored["prediction"].tolist() == pytest.approx(list(want), rel=1e-5, abs=1e-6)
     assert isinstance(scored, pd.DataFrame)
+
+
+def test_tree_step_metrics_match_brute_force(spark, first_months):
+    scored = backtest.tree_backtest(first_months, "boosted", tempfile.mkdtemp(prefix="trees-"))
+    got = backtest.step_metrics(scored, backtest.step_pairs(first_months), p=8).toPandas().set_index("step")
+    rows = first_months.toPandas()
+    months = sorted(set(zip(rows.loc[rows["is_train"], "year"], rows.loc[rows["is_train"], "month"])))
+    sc = scored.toPandas()
+    assert sorted(got.index) == sorted(sc["step"].unique())
+    for step, part in sc.groupby("step"):
+        row = got.loc[step]
+        assert (row["year"], row["month"]) == months[step - 1]
+        assert (row["next_year"], row["next_month"]) == months[step]
+        n = len(part)
+        mse = ((part["price"] - part["prediction"]) ** 2).mean()
+        var = ((part["price"] - part["price"].mean()) ** 2).mean()
+        assert row["n"] == n
+        assert row["rmse"] == pytest.approx(round(math.sqrt(mse), 4), abs=1e-4)
+        if var > 0:
+            r2 = 1 - mse / var
+            assert row["r2"] == pytest.approx(r2, abs=1e-4)
+            if n > 9:
+                assert row["adj_r2"] == pytest.approx(1 - (1 - r2) * (n - 1) / (n - 9), abs=1e-4)
+            else:
+                assert pd.isna(row["adj_r2"])
+        else:
+            assert pd.isna(row["r2"]) and pd.isna(row["adj_r2"])
