@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,13 +15,21 @@ from tests.frames import assert_same_rows, spark_rows
 
 
 def _message_files(data_dir: str, folder: str, sizes: list[int], start: int = 0) -> list[int]:
-    """Write consecutive slices of the topic table as separate files; returns their offsets."""
+    """Write consecutive slices of the topic table as separate files; returns their offsets.
+
+    The file source takes files in modification-time order, so each file gets a
+    strictly later time than the one before it: files written within the same
+    clock tick would otherwise arrive in no defined order.
+    """
     table = pq.read_table(f"{data_dir}/forecast_messages.parquet").sort_by("msg_offset")
     offsets = []
     pos = start
+    base = int(time.time())
     for i, n in enumerate(sizes):
         part = table.slice(pos, n)
-        pq.write_table(part, os.path.join(folder, f"part-{start + i:05d}.parquet"))
+        path = os.path.join(folder, f"part-{start + i:05d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (base + start + i, base + start + i))
         offsets += part.column("msg_offset").to_pylist()
         pos += n
     return offsets
