@@ -5,11 +5,13 @@ Every function takes a session and the folder and returns one row per document,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.decontamination import contamination
+from pricecast.llm.language_id import predict_language, train_language_model
 from pricecast.llm.near_duplicates import near_duplicates
+from pricecast.llm.quality_rules import judged_texts
 from pricecast.llm.repeated_passages import remove_repeated_passages
 from pricecast.sources.tables import table_path
 
@@ -40,3 +42,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _bucket(column: str, parts: int) -> Column:
+    """Which of ``parts`` equal shares a row falls into, by the CRC-32 of a column's text."""
+    return F.coalesce(F.pmod(F.crc32(F.col(column).cast("string")), F.lit(parts)), F.lit(0))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each text's language with a model that has never seen a third of the documents."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = _bucket("doc_id", 3) == 1
+    predicted = predict_language(documents, train_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every text by fixed limits on length and repetition, then by the learned rules."""
+    judged, _ = judged_texts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & (F.col("rule") == 0)).alias("kept"), "rule")

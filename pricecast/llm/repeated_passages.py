@@ -217,6 +217,7 @@ def repeated_spans(documents: DataFrame, width: int = 35) -> DataFrame:
     unlike = unlike.union(whole.join(again, "prefix", "left_semi").groupBy("content").agg(F.bit_or("bit").alias("repeats")))
     alike = kinds.where("n > 1").select("content", F.lit(-1).cast("long").alias("repeats"))
     marks = alike.union(unlike).groupBy("content").agg(F.bit_or("repeats").alias("repeats"))
+    marks = stage(marks, f"{folder}/marks")  # so that the join below gets a shuffle of its own, which can split a hot piece
     found = pieces.join(marks, "content").withColumn("repeats", F.expr("repeats & (shiftleft(1L, suffixes) - 1)"))
     return found.groupBy(*_TEXT_KEY).agg(F.collect_list(F.struct("start", "repeats")).alias("pieces"))
 
