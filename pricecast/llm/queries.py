@@ -5,12 +5,16 @@ Every function takes a session and the folder and returns one row per document,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecast.llm.class_model import score_texts
 from pricecast.llm.decontamination import contamination
 from pricecast.llm.language_id import predict_language, train_language_model
 from pricecast.llm.near_duplicates import near_duplicates
+from pricecast.llm.packing import pack_texts
 from pricecast.llm.quality_rules import judged_texts
 from pricecast.llm.repeated_passages import remove_repeated_passages
 from pricecast.sources.tables import table_path
@@ -63,3 +67,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & (F.col("rule") == 0)).alias("kept"), "rule")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a class-based model that has not learned from a tenth of the documents."""
+    held_out = _bucket("doc_id", 10) == 0
+    scored = score_texts(_table(spark, data_dir, "documents"), learn_from=~held_out)
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), *counts, F.col("unigram_score").alias("base_score"), "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the token ids of all documents into sequences of 4096; one row per piece."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_texts(_table(spark, data_dir, "documents"), file, capacity=4096, end_id=2, with_ids=False)
