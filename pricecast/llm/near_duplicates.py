@@ -5,10 +5,8 @@
    permutation each, which gives estimates of less variance than independent hashes and lets a
    document stop as soon as no later rank can lower a slot.
 2. Documents with equal sets form a class; only one of each class goes on.
-3. Classes that agree in a band of the signature are candidates.  Each is compared with the
-   bucket's smallest member first.  What is not linked to the bucket's main component by then is
-   compared with growing shares of the bucket's other components, at last with all of them, so no
-   pair within one component is ever listed and no link between two is left out.
+3. Classes that agree in a band of the signature share a bucket and are compared there, but for
+   pairs that other links connect already.
 4. Links are confirmed on full shingle sets; connected components give the groups.
 """
 
@@ -21,15 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.llm.buckets import bucket_links
 from pricecast.llm.components import connected_components
 from pricecast.llm.words import WHITE_SPACE, Texts, mix, split_words, text_slices, window_hashes
 from pricecast.sources.tables import new_run_dir, stage
 
 BANDS = 32
 ROWS = 5
-#: Members of a bucket that a document is compared with at a time, and the shares by round.
-SHARE = 8
-ROUNDS = ((0, 1), (1, 16), (16, None))
 _RANK = np.uint64(48)
 
 
@@ -169,65 +165,27 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("class"), F.min_by("bands", "doc_id").alias("bands"))
     classes = stage(classes, f"{folder}/classes")
-    links = _links(documents, classes, width, percent, folder)
-    groups = classes.drop("bands")
-    if links is not None:
-        merged = connected_components(links).withColumnRenamed("node", "class")
-        groups = groups.join(merged, "class", "left")
-    else:
-        groups = groups.withColumn("component", F.lit(None).cast("long"))
-    groups = groups.select(*same_set, F.coalesce("component", "class").alias("group_id"))
+    merged = connected_components(_links(documents, classes, width, percent, folder)).withColumnRenamed("node", "class")
+    groups = classes.drop("bands").join(merged, "class", "left").select(*same_set, F.coalesce("component", "class").alias("group_id"))
     own = F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("group_id")).otherwise(F.col("doc_id"))
     result = signed.drop("bands").join(groups, same_set, "left").withColumn("component_id", own)
     return result.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _links(documents: DataFrame, classes: DataFrame, width: int, percent: int, folder: str) -> DataFrame | None:
+def _links(documents: DataFrame, classes: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """Verified links (a, b) that connect all classes which similar pairs connect."""
-    members = classes.select("class", "n_shingles", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("class").alias("leader"), F.count("*").alias("members"))
-    members = stage(members.join(buckets.where("members > 1"), "band"), f"{folder}/members")
-    wanted = members.select(F.col("class").alias("doc_id")).distinct()
+    traits = F.struct(F.col("n_shingles").alias("n")).alias("traits")
+    members = classes.select(F.explode("bands").alias("bucket"), F.col("class").alias("node"), traits)
+    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
+    wanted = members.join(shared, "bucket", "left_semi").select(F.col("node").alias("doc_id")).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     sets = stage(_sets(texts, width), f"{folder}/sets")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
+    def verify(pairs: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
         both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
         alike = F.expr(f"100 * shared >= {percent} * (size(set_a) + size(set_b) - shared)")
-        return stage(both.select("a", "b", alike.alias("linked")), f"{folder}/{name}")
-
-    sized = members.select("class", F.col("n_shingles").alias("n"))
-    lead = members.where("class != leader").select(F.col("leader").alias("a"), F.col("class").alias("b"), F.col("n_shingles").alias("n_b"))
-    near_size = F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    sized = sized.distinct().toDF("a", "n_a")
-    tested = verified(lead.distinct().join(sized, "a").where(near_size).select("a", "b"), "links-0")
-    if tested.isEmpty():
-        return None if members.isEmpty() else tested.where("linked").select("a", "b")
-    for turn, (low, high) in enumerate(ROUNDS, 1):
-        found = connected_components(tested.where("linked").select("a", "b")).withColumnRenamed("node", "class")
-        pairs = _open_pairs(members, found, low, high).where(near_size).select("a", "b").distinct()
-        pairs = stage(pairs.join(tested, ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
-        if not pairs.isEmpty():
-            tested = tested.union(verified(pairs, f"links-{turn}"))
-    return tested.where("linked").select("a", "b")
-
-
-def _open_pairs(members: DataFrame, components: DataFrame, low: int, high: int | None) -> DataFrame:
-    """Pairs of one bucket but different components, from shares ``low`` to ``high`` of the bucket.
-
-    Members of the bucket's largest component wait for the others to come to them.
-    """
-    named = members.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    by_component = named.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = by_component.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    shares = F.ceil(F.col("members") / SHARE)
-    named = named.join(main.where("parts > 1"), "band").withColumn("shares", shares)
-    named = named.withColumn("share", F.pmod(F.xxhash64("class", "band"), F.col("shares")))
-    last = F.col("shares") - 1 if high is None else F.least(F.col("shares"), F.lit(high)) - 1
-    asking = named.where(F.col("component") != F.col("main")).where(last >= low)
-    asking = asking.withColumn("step", F.explode(F.sequence(F.lit(low).cast("long"), last.cast("long"))))
-    asking = asking.select("band", F.pmod(F.col("share") + F.col("step"), F.col("shares")).alias("share"), F.col("class").alias("x"), F.col("n_shingles").alias("n_a"), F.col("component").alias("from"))
-    other = named.select("band", "share", F.col("class").alias("y"), F.col("n_shingles").alias("n_b"), "component")
-    pairs = asking.join(other, ["band", "share"]).where(F.col("from") != F.col("component"))
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "n_a", "n_b")
+        return both.select("a", "b", alike.alias("linked"))
+
+    near = f"100 * least(traits_a.n, traits_b.n) >= {percent} * greatest(traits_a.n, traits_b.n)"
+    return bucket_links(members, near, verify, folder)
