@@ -24,6 +24,9 @@ SAMPLE = 20_000
 #: A word marks toxic texts if it is in this share of them, and if its texts are toxic at this rate.
 WORD_SHARE, WORD_PRECISION = 0.01, 0.9
 
+#: Limits that hold without any label: fewest words, and most words in repeated windows, in percent.
+MIN_WORDS, MAX_REPEATED = 10, 20
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks", "n_digits", "n_toxic_words")
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS, _DIGITS = byte_set((0x41, 0x5A)), byte_set((0x30, 0x39))
@@ -128,8 +131,8 @@ def judged_texts(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, li
     """Statistics and verdict of every document, and the learned rules.
 
     Takes doc_id and text of ``documents`` and doc_id, quality (0 is low) and toxic (1 is toxic) of
-    ``labels``.  Adds ``rule`` to the statistics: the number of the first rule that rejects the
-    document, 0 if none does.  Without labels nothing is rejected.  At most ``1 / WORD_SHARE`` times
+    ``labels``.  Adds to the statistics: base_failed (a text beyond the fixed limits), rule (the number of
+    the first rule that rejects it, 0 if none does) and kept.  Without labels there is no rule.  At most ``1 / WORD_SHARE`` times
     the words of a text can mark toxic ones, so that list stays small.
     """
     folder = new_run_dir(documents.sparkSession, "quality-rules")
@@ -140,4 +143,6 @@ def judged_texts(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, li
     seen = rows.toPandas().drop_duplicates("doc_id").sort_values("doc_id")
     table = {name: seen[name].to_numpy(float) for name in features}
     rules = learn_rules(table, seen["unwanted"].to_numpy(bool))
-    return counts.withColumn("rule", covered_by(rules, features)), rules
+    failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED} * n_words")
+    judged = counts.withColumns({"base_failed": failed, "rule": covered_by(rules, features)})
+    return judged.withColumn("kept", F.expr("not base_failed and rule = 0")), rules

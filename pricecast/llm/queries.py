@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pricecast.llm.class_model import score_texts
 from pricecast.llm.decontamination import contamination
 from pricecast.llm.language_id import predict_language, train_language_model
+from pricecast.llm.licenses import find_licenses
 from pricecast.llm.near_duplicates import near_duplicates
 from pricecast.llm.packing import pack_texts
+from pricecast.llm.pages import main_text
 from pricecast.llm.quality_rules import judged_texts
+from pricecast.llm.repeated_lines import remove_repeated_lines
 from pricecast.llm.repeated_passages import remove_repeated_passages
 from pricecast.sources.tables import table_path
 
@@ -64,9 +67,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every text by fixed limits on length and repetition, then by the learned rules."""
     judged, _ = judged_texts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
-    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & (F.col("rule") == 0)).alias("kept"), "rule")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +83,18 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Pack the token ids of all documents into sequences of 4096; one row per piece."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_texts(_table(spark, data_dir, "documents"), file, capacity=4096, end_id=2, with_ids=False)
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one of each group of equal or similar lines over all documents."""
+    return remove_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the license statements in all documents."""
+    return find_licenses(_table(spark, data_dir, "documents"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
