@@ -22,15 +22,15 @@ SHARE = 8
 ROUNDS = ((0, 1), (1, 16), (16, None))
 
 
-def bucket_links(members: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+def bucket_links(members: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
     """Rows (a, b): links that connect all nodes which links within buckets connect.
 
-    ``members`` has bucket, node (both long) and traits (a struct).  ``near`` is a cheap condition on
-    ``traits_a`` and ``traits_b`` that every link fulfils; ``verify`` adds ``linked`` to pairs (a, b).
+    ``members`` has bucket and node (both long), ``traits`` has node and traits (a struct) for each.
+    ``near`` is a cheap condition on ``traits_a`` and ``traits_b`` that links fulfil; ``verify`` adds ``linked`` to pairs (a, b).
     Intermediate tables go to ``folder``.
     """
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    members = stage(members.join(buckets.where("members > 1"), "bucket"), f"{folder}/members")
+    members = stage(members.join(buckets.where("members > 1"), "bucket").join(traits, "node"), f"{folder}/members")
     leaders = members.where("node = leader").select("bucket", F.col("node").alias("a"), F.col("traits").alias("traits_a"))
     others = members.where("node != leader").select("bucket", F.col("node").alias("b"), F.col("traits").alias("traits_b"))
     first = leaders.join(others, "bucket").where(near).select("a", "b").distinct()

@@ -26,6 +26,10 @@ from pricecast.sources.tables import new_run_dir, stage
 
 BANDS = 32
 ROWS = 5
+#: Slots of a signature; the bands take the first ones, and all estimate the similarity of candidates.
+SLOTS = 256
+#: Candidates whose estimate is further below the limit are not compared, a bit over 2.5 deviations.
+SLACK = 0.07
 _RANK = np.uint64(48)
 
 
@@ -94,11 +98,21 @@ def _groups(bounds: np.ndarray, size: int = 60_000) -> Iterator[tuple[int, int]]
         at = stop
 
 
-_SIGNATURES = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>"
+def _lists(table: np.ndarray) -> pa.ListArray:
+    """The rows of a table of unsigned numbers as lists of signed ones."""
+    bounds = np.arange(0, table.size + 1, table.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(table.reshape(-1).view(np.int64)))
+
+
+_SIGNATURES = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
 
 
 def signatures(documents: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Per document: the size and the 128-bit fingerprint of its shingle set, and its band keys."""
+    """Per document: size and 128-bit fingerprint of its shingle set, band keys, and its sketch.
+
+    The sketch has four bits of each slot: for 64 slots a number with the first bit of each, one with
+    the second, and so on.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,10 +120,13 @@ def signatures(documents: DataFrame, width: int, bands: int = BANDS, rows: int =
                 elements, bounds = shingle_sets(texts, width)
                 size = np.diff(bounds)
                 keys = np.empty((len(size), bands), np.uint64)
+                sketch = np.empty((len(size), SLOTS // 16), np.uint64)
                 for at, stop in _groups(bounds):
                     low, high = bounds[at], bounds[stop]
-                    found = superminhash(elements[low:high], bounds[at : stop + 1] - low, bands * rows)
-                    found = found.reshape(stop - at, bands, rows)
+                    found = superminhash(elements[low:high], bounds[at : stop + 1] - low, SLOTS)
+                    bits = (mix(found).reshape(stop - at, -1, 1, 64) >> np.arange(4, dtype=np.uint64)[:, None]) & np.uint64(1)
+                    sketch[at:stop] = np.bitwise_or.reduce(bits << np.arange(64, dtype=np.uint64), axis=3).reshape(stop - at, -1)
+                    found = found[:, : bands * rows].reshape(stop - at, bands, rows)
                     key = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (stop - at, 1))
                     for row in range(rows):
                         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + found[:, :, row])
@@ -124,12 +141,9 @@ def signatures(documents: DataFrame, width: int, bands: int = BANDS, rows: int =
                         pa.array(size),
                         pa.array(sums[0]),
                         pa.array(sums[1]),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.arange(0, len(size) * bands + 1, bands, dtype=np.int32)),
-                            pa.array(keys.reshape(-1).view(np.int64)),
-                        ),
+                        *(_lists(keys), _lists(sketch)),
                     ],
-                    ["doc_id", "n_shingles", "set_low", "set_high", "bands"],
+                    ["doc_id", "n_shingles", "set_low", "set_high", "bands", "sketch"],
                 )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SIGNATURES)
@@ -157,25 +171,26 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     doc_id, n_shingles, component_id (the smallest doc_id of the group), kept.  A NULL, empty or
     blank text is linked with nothing.  Rows that repeat a doc_id are one document.  A row without
     doc_id is linked with nothing and kept, its component_id is NULL.  With 32 bands of 5 rows a
-    pair at 0.8 is missed with a probability of 3 in a million, a closer one with less.
+    pair at 0.8 shares no bucket with a probability of 3 in a million, and its estimate falls short
+    with one of 3 in a thousand; both vanish quickly for closer pairs, and a group has many.
     """
     folder = new_run_dir(documents.sparkSession, "near-duplicates")
     signed = stage(signatures(documents, width), f"{folder}/signatures")
     same_set = ["n_shingles", "set_low", "set_high"]
     filled = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("class"), F.min_by("bands", "doc_id").alias("bands"))
-    classes = stage(classes, f"{folder}/classes")
+    classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("class"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("signature"))
+    classes = stage(classes.select(*same_set, "class", "signature.*"), f"{folder}/classes")
     merged = connected_components(_links(documents, classes, width, percent, folder)).withColumnRenamed("node", "class")
-    groups = classes.drop("bands").join(merged, "class", "left").select(*same_set, F.coalesce("component", "class").alias("group_id"))
+    groups = classes.drop("bands", "sketch").join(merged, "class", "left").select(*same_set, F.coalesce("component", "class").alias("group_id"))
     own = F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("group_id")).otherwise(F.col("doc_id"))
-    result = signed.drop("bands").join(groups, same_set, "left").withColumn("component_id", own)
+    result = signed.drop("bands", "sketch").join(groups, same_set, "left").withColumn("component_id", own)
     return result.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def _links(documents: DataFrame, classes: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """Verified links (a, b) that connect all classes which similar pairs connect."""
-    traits = F.struct(F.col("n_shingles").alias("n")).alias("traits")
-    members = classes.select(F.explode("bands").alias("bucket"), F.col("class").alias("node"), traits)
+    traits = classes.select(F.col("class").alias("node"), F.struct(F.col("n_shingles").alias("n"), "sketch").alias("traits"))
+    members = classes.select(F.explode("bands").alias("bucket"), F.col("class").alias("node"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
     wanted = members.join(shared, "bucket", "left_semi").select(F.col("node").alias("doc_id")).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
@@ -187,5 +202,9 @@ def _links(documents: DataFrame, classes: DataFrame, width: int, percent: int, f
         alike = F.expr(f"100 * shared >= {percent} * (size(set_a) + size(set_b) - shared)")
         return both.select("a", "b", alike.alias("linked"))
 
-    near = f"100 * least(traits_a.n, traits_b.n) >= {percent} * greatest(traits_a.n, traits_b.n)"
-    return bucket_links(members, near, verify, folder)
+    # Slots that differ by chance agree in their four bits once in 16 times.
+    unlike = [f"(traits_a.sketch[{x}] ^ traits_b.sketch[{x}])" for x in range(SLOTS // 16)]
+    differing = " + ".join(f"bit_count({' | '.join(unlike[x : x + 4])})" for x in range(0, len(unlike), 4))
+    most = SLOTS * 15 / 16 * (1 - percent / 100 + SLACK)
+    near = f"100 * least(traits_a.n, traits_b.n) >= {percent} * greatest(traits_a.n, traits_b.n) and {differing} <= {most}"
+    return bucket_links(members, traits, near, verify, folder)

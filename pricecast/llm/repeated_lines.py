@@ -76,7 +76,8 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
         return f"(shiftrightunsigned(sketch, {first}) & {(1 << width) - 1}L)"
 
     keys = [f"shiftleft({block(a)}, 20) + shiftleft({block(b)}, 40) + {number}L" for number, (a, b) in enumerate(combinations(range(5), 2))]
-    members = distinct.select(F.explode(F.array(*(F.expr(x) for x in keys))).alias("bucket"), "node", F.struct("sketch").alias("traits"))
+    members = distinct.select(F.explode(F.array(*(F.expr(x) for x in keys))).alias("bucket"), "node")
+    traits = distinct.select("node", F.struct("sketch").alias("traits"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (distinct.select(F.col("node").alias(x), F.col("shape").alias(f"shape_{x}")) for x in "ab")
@@ -87,7 +88,7 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
         return both.selectExpr("a", "b", "levenshtein(shape_a, shape_b, least(most, 16)) >= 0 or most > 16 and levenshtein(shape_a, shape_b, most) >= 0 linked")
 
     near = f"bit_count(traits_a.sketch ^ traits_b.sketch) <= {DISTANCE}"
-    groups = connected_components(bucket_links(members, near, verify, folder))
+    groups = connected_components(bucket_links(members, traits, near, verify, folder))
     placed = lines.select(*_PLACE, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed.drop("node"), f"{folder}/placed")
     first = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).where("n > 1")
