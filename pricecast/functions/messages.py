@@ -42,6 +42,17 @@ def _date_field(variant: str, key: str) -> Column:
     return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def _whole_json(text: str) -> Column:
+    """The text's JSON value as a variant; NULL unless the whole text is exactly one value.
+
+    Spark's parser stops after the first value.  As the first of two items of an array, the text has to
+    be complete, and the second item has to follow it.
+    """
+    pair = f"try_parse_json(concat('[', {text}, ',\"end\"]'))"
+    alone = f"variant_get({pair}, '$[1]', 'string') = 'end' and variant_get({pair}, '$[2]') is null"
+    return F.expr(f"case when {alone} then variant_get({pair}, '$[0]') end")
+
+
 def decode_forecasts(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``obs_date``, ``avg_actual``, ``avg_prediction`` and ``corrupt``.
 
@@ -53,12 +64,12 @@ def decode_forecasts(df: DataFrame, text_col: str = "text") -> DataFrame:
     """
     outer = "__msg_outer"
     record = "__msg_record"
-    parsed = df.withColumn(outer, F.expr(f"try_parse_json(`{text_col}`)"))
+    parsed = df.withColumn(outer, _whole_json(f"`{text_col}`"))
     parsed = parsed.withColumn(
         record,
         F.when(
             F.expr(f"schema_of_variant({outer})") == "STRING",
-            F.expr(f"try_parse_json(variant_get({outer}, '$', 'string'))"),
+            _whole_json(f"variant_get({outer}, '$', 'string')"),
         ).otherwise(F.col(outer)),
     )
     is_object = F.coalesce(F.expr(f"schema_of_variant({record})").startswith("OBJECT"), F.lit(False))
@@ -74,9 +85,9 @@ def decode_forecasts(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def message_text(value: str | Column = "value") -> Column:
-    """Message bytes decoded as UTF-8 text; NULL stays NULL."""
+    """Message bytes as UTF-8 text, invalid bytes as replacement characters; NULL stays NULL."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.decode(v, "UTF-8")
+    return F.make_valid_utf8(v.cast("string"))
 
 
 def _finite_number_literals(json_text: Column) -> Column:

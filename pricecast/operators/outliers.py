@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import is_number, pct_half_up
-from pricecast.operators.projections import with_running_sum
+from pricecast.sources.tables import shared_dir
 
 
 @dataclass(frozen=True)
@@ -31,35 +31,34 @@ class Fences:
     upper: float | None
 
 
-# Up to this many distinct values are ranked in one ordered window (a few
-# megabytes in one task); beyond it the ranking is a distributed running sum.
-SINGLE_TASK_DISTINCT_VALUES = 1_000_000
-
-
 def exact_quartiles(df: DataFrame, col: str, probs: tuple[float, ...] = (0.25, 0.75)) -> DataFrame:
     """One row with one column ``q<i>`` per probability: exact, non-interpolated.
 
     Values are those neither NULL nor NaN, repeats counted.  For probability
     p the result is the smallest value v with count(x <= v) >= p * n.  Rows
     are first counted per distinct value (combined map-side).  The distinct
-    values are counted in one small job: when there are few (prices have a
-    fixed resolution) they are ranked in one ordered window; otherwise with
-    a distributed running sum, so no step holds all values in one task.
+    values are range-partitioned; the partitions' totals (one row each) tell
+    in which of them a quantile lies, and only that partition is ranked.
     With no values the row holds NULLs.
     """
+    spark = df.sparkSession
+    shared_dir(spark)
     counts = df.where(is_number(col)).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    size = counts.agg(F.count(F.lit(1)).alias("k"), F.sum("c").alias("n")).first()
-    n = int(size["n"] or 0)
-    if size["k"] <= SINGLE_TASK_DISTINCT_VALUES:
+    ranged = counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = ranged.groupBy("part").agg(F.sum("c").alias("c")).orderBy("part").collect()
+    n = sum(row["c"] for row in totals)
+    found = []
+    for p in probs:
+        rank = max(1, math.ceil(p * n))
+        for row in totals:
+            if rank <= row["c"]:
+                break
+            rank -= row["c"]
         ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counts.withColumn("cum", F.sum("c").over(ordered))
-    else:
-        ranked = with_running_sum(counts, ["v"], "c", "cum")
-    aggs = [
-        F.min(F.when(F.col("cum") >= F.lit(math.ceil(p * n)), F.col("v"))).alias(f"q{i}")
-        for i, p in enumerate(probs)
-    ]
-    return ranked.agg(*aggs)
+        ranked = ranged.where(F.col("part") == (row["part"] if totals else -1)).withColumn("cum", F.sum("c").over(ordered))
+        found.append(ranked.where(F.col("cum") >= rank).agg(F.min("v")).first()[0])
+    kind = df.schema[col].dataType.simpleString()
+    return spark.createDataFrame([tuple(found)], ", ".join(f"q{i} {kind}" for i in range(len(probs))))
 
 
 def approx_quartiles(df: DataFrame, col: str, rel_error: float = 0.05, probs: tuple[float, ...] = (0.25, 0.75)) -> DataFrame:

@@ -17,8 +17,8 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def rows_per_date(df: DataFrame, date_col: str = "obs_date") -> DataFrame:
-    """Rows per date (NULL dates form one group)."""
-    return df.groupBy(date_col).agg(F.count(F.lit(1)).alias("n"))
+    """Rows per date (NULL dates form one group), ascending."""
+    return df.groupBy(date_col).agg(F.count(F.lit(1)).alias("n")).orderBy(date_col)
 
 
 def daily_mean(df: DataFrame, col: str = "price", date_col: str = "obs_date") -> DataFrame:
@@ -108,25 +108,24 @@ def feature_density(df: DataFrame, cols: list[str], points: int = 200, cut: floa
     """Gaussian kernel density of each column on an evenly spaced grid.
 
     Bandwidth ``h = sample stddev * n^(-1/5)``; ``points`` grid points from
-    ``min - cut*h`` to ``max + cut*h``.  Equal values are counted first (map-
-    side), and each distinct value is expanded only to the grid points within
-    ``KERNEL_REACH`` bandwidths, beyond which its term is exactly zero in
-    double precision: the result equals the full sum over all values and
-    grid points, at a cost that grows with distinct values, not rows x points.
+    ``min - cut*h`` to ``max + cut*h``.  Each value is expanded only to the
+    grid points within ``KERNEL_REACH`` bandwidths, beyond which its term is
+    exactly zero in double precision, and the terms are summed per grid point
+    map-side, so no value is shuffled.
     """
     # One row per profiled column, checkpointed: the grid and the join read it.
     shared_dir(df.sparkSession)
     stats = _feature_stats(df, cols, points, cut).checkpoint(eager=True)
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])).alias("kv"))
-    values = long.select("kv.*").where(is_number("v")).groupBy("feature", "v").agg(F.count(F.lit(1)).alias("c"))
+    values = long.select("kv.*").where(is_number("v"))
     # One row per profiled column: broadcast.
     joined = values.join(F.broadcast(stats.select("feature", "h", "x0", "x1", "dx")), "feature")
     reach = F.lit(KERNEL_REACH) * F.col("h")
     i_lo = F.greatest(F.lit(0), F.ceil((F.col("v") - reach - F.col("x0")) / F.col("dx")).cast("int"))
     i_hi = F.least(F.lit(points - 1), F.floor((F.col("v") + reach - F.col("x0")) / F.col("dx")).cast("int"))
-    spread = joined.where(i_lo <= i_hi).select("feature", "c", "v", "h", "x0", "x1", "dx", F.explode(F.sequence(i_lo, i_hi)).alias("i"))
+    spread = joined.where(i_lo <= i_hi).select("feature", "v", "h", "x0", "x1", "dx", F.explode(F.sequence(i_lo, i_hi)).alias("i"))
     z = (_grid_x(points) - F.col("v")) / F.col("h")
-    sums = spread.groupBy("feature", "i").agg(F.sum(F.col("c") * F.exp(F.lit(-0.5) * z * z)).alias("__sum"))
+    sums = spread.groupBy("feature", "i").agg(F.sum(F.exp(F.lit(-0.5) * z * z)).alias("__sum"))
     grid = stats.select("feature", "n", "h", "x0", "x1", "dx", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     return grid.join(sums, ["feature", "i"], "left").select(

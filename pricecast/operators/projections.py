@@ -13,11 +13,6 @@ def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.drop(*cols)
 
 
-def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Project to ``cols`` in order."""
-    return df.select(*cols)
-
-
 def rename_columns(df: DataFrame, mapping: dict[str, str], keep: list[str] | None = None) -> DataFrame:
     """Rename per ``mapping``; with ``keep``, also drop every column not listed (after renaming)."""
     renamed = df.withColumnsRenamed(mapping)
@@ -30,31 +25,19 @@ def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFra
     return ordered.limit(n)
 
 
-def with_running_sum(df: DataFrame, order_cols: list[str], weight: str | None, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over all rows up to and including this one in ``order_cols`` order.
+def with_positions(df: DataFrame, order_cols: list[str], out: str = "pos") -> DataFrame:
+    """Rows in ``order_cols`` order, with their 1-based position in ``out``.
 
-    With ``weight=None`` every row weighs 1, which numbers the rows.  An
-    unpartitioned running window would pull the whole table into one task.
-    Instead the rows are range-partitioned, each partition sums its weights,
-    a partition's offset is the total of the partitions before it (one row
-    per partition, broadcast), and the running sum inside each partition is
-    added to it.  The ranged table is checkpointed first, so the sampled
-    range bounds are the same for both uses.  A tie-breaker lets range
-    partitioning split runs of equal keys; ties get an arbitrary order.
+    One full shuffle: the rows are sorted, checkpointed, and numbered within their partition; a
+    partition starts where those before it end (one row per partition, broadcast).  A tie-breaker lets
+    range partitioning split runs of equal keys; ties get an arbitrary order.
     """
     shared_dir(df.sparkSession)
-    keys = [*order_cols, "__tie"]
-    w = F.lit(1) if weight is None else F.col(weight)
-    ranged = df.withColumns({"__tie": F.monotonically_increasing_id(), "__w": w}).repartitionByRange(*keys)
-    frozen = ranged.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
-    totals = frozen.groupBy("__part").agg(F.sum("__w").alias("__total"))
+    tied = df.withColumn("__tie", F.monotonically_increasing_id()).orderBy(*order_cols, "__tie").drop("__tie")
+    frozen = tied.withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part, row = F.shiftright("__id", 33), F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__total").over(before), F.lit(0)))
-    within = Window.partitionBy("__part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = frozen.join(F.broadcast(offsets.select("__part", "__offset")), "__part")
-    return joined.withColumn(out, F.col("__offset") + F.sum("__w").over(within)).drop("__part", "__offset", "__tie", "__w")
-
-
-def with_positions(df: DataFrame, order_cols: list[str], out: str = "pos") -> DataFrame:
-    """Add the 1-based position of every row in ``order_cols`` order, computed without one task."""
-    return with_running_sum(df, order_cols, None, out)
+    sizes = frozen.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    first = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__first"))
+    placed = frozen.withColumn("__part", part).join(F.broadcast(first), "__part")
+    return placed.withColumn(out, F.col("__first") + row + 1).drop("__part", "__first", "__id")

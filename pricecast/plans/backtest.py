@@ -8,6 +8,7 @@ MLlib, one distributed fit per step (see ``pricecast.operators.trees``).
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,19 +118,19 @@ def volume_only_scored(rows: DataFrame) -> DataFrame:
 
 def tree_backtest(
     rows: DataFrame,
-    kind: str,
+    kind: str | Estimator,
     run_dir: str,
     expanding: bool = False,
     drop_last: int | None = None,
     parallelism: int = 8,
 ) -> DataFrame:
-    """Scored eval rows of a tree backtest (``forest`` or ``boosted``).
+    """Scored eval rows of a tree backtest (``forest``, ``boosted`` or an own estimator).
 
     The model table is staged once, partitioned by month, under ``run_dir``;
     only steps whose next month has eval rows are fitted.  The step list is
     one row per month, so it is small enough to drive the fits.
     """
-    staged = stage(rows, f"{run_dir}/model_table", cluster_by=["year", "month", "row_index"])
+    staged = stage(rows, f"{run_dir}/model_table", cluster_by=["year", "month", "row_index"], partition_by=("year", "month"))
     pairs = step_pairs(staged, drop_last)
     steps = scorable_steps(pairs, staged.where(~F.col("is_train")))
     step_list = [r.asDict() for r in steps.orderBy("step").collect()]

@@ -17,6 +17,7 @@ from pricecast.operators.metrics import metric_report, regression_metrics
 from pricecast.operators.periods import month_pairs
 from pricecast.operators.trees import tree_pipeline
 from pricecast.schema import MODEL_FEATURES, SALES_COLUMNS
+from pricecast.sources.tables import new_run_dir, stage
 
 LINEAR_COMPARISON_FEATURES = SALES_COLUMNS + ["indicator"]
 # Predictors counted in the adjusted R2 of the comparison.
@@ -38,6 +39,8 @@ def compare_models(rows: DataFrame, kinds: tuple[str, ...] = ("linear", "forest"
     if months is None:
         return spark.createDataFrame([], "model string, rmse double, r2 double, adj_r2 double")
     (y1, m1), (y2, m2) = months
+    compared = F.expr(f"year = {y1} and month = {m1} or year = {y2} and month = {m2}")
+    rows = stage(rows.where(compared), f"{new_run_dir(spark, 'comparison')}/months")  # read by every fit
     train = rows.where((F.col("year") == y1) & (F.col("month") == m1))
     test = rows.where((F.col("year") == y2) & (F.col("month") == m2))
     scored = []

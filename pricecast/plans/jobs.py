@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from pricecast.operators import features as feat
 from pricecast.operators import outliers, periods, profiling, projections
 from pricecast.operators.linear import fit_groups
 from pricecast.operators.metrics import metric_report, regression_metrics
-from pricecast.operators.trees import fit_per_month
+from pricecast.operators.trees import BOOSTED_DEPTH, BOOSTED_ROUNDS, boosted, fit_per_month
 from pricecast.plans import backtest
 from pricecast.plans.comparison import compare_models
 from pricecast.plans.publish import forecast_messages, publish
@@ -39,12 +40,6 @@ from pricecast.streaming import forecasts as streams
 
 log = logging.getLogger(__name__)
 
-OBSERVATION_COLUMNS = [
-    "row_index", "obs_date", "average_price", "total_volume", "plu_4046", "plu_4225", "plu_4770",
-    "total_bags", "small_bags", "large_bags", "xlarge_bags", "type", "year", "region",
-]
-
-
 # ---------------------------------------------------------------- inputs
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +208,7 @@ def category_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar months present among kept observations."""
-    return periods.observed_months(kept(spark, data_dir))
+    return periods.observed_months(kept(spark, data_dir)).orderBy("year", "month")
 
 
 def feature_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +239,7 @@ def data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.select(
             F.lit(section).alias("section"),
             item.cast("string").alias("item"),
-            idx.cast("int").alias("idx"),
+            idx.cast("bigint").alias("idx"),
             F.expr(f"stack({len(metrics)}, {stacked}) AS (metric, value)"),
         )
 
@@ -448,7 +443,7 @@ def rmse_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tree models
 
-def _tree_walk_forward(spark: SparkSession, data_dir: str, kind: str, expanding: bool) -> DataFrame:
+def _tree_walk_forward(spark: SparkSession, data_dir: str, kind: str | Estimator, expanding: bool) -> DataFrame:
     rows = model_rows(spark, data_dir)
     run_dir = new_run_dir(spark, f"walk-forward-{kind}")
     scored = backtest.tree_backtest(rows, kind, run_dir, expanding=expanding)
@@ -460,9 +455,9 @@ def walk_forward_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_walk_forward(spark, data_dir, "forest", expanding=False)
 
 
-def walk_forward_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_boosted(spark: SparkSession, data_dir: str, rounds: int = BOOSTED_ROUNDS, depth: int = BOOSTED_DEPTH) -> DataFrame:
     """Single-month backtest with boosted trees per step."""
-    return _tree_walk_forward(spark, data_dir, "boosted", expanding=False)
+    return _tree_walk_forward(spark, data_dir, boosted(rounds=rounds, depth=depth), expanding=False)
 
 
 def walk_forward_expanding_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,14 +465,14 @@ def walk_forward_expanding_forest(spark: SparkSession, data_dir: str) -> DataFra
     return _tree_walk_forward(spark, data_dir, "forest", expanding=True)
 
 
-def walk_forward_expanding_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_expanding_boosted(spark: SparkSession, data_dir: str, rounds: int = BOOSTED_ROUNDS, depth: int = BOOSTED_DEPTH) -> DataFrame:
     """Expanding backtest with boosted trees."""
-    return _tree_walk_forward(spark, data_dir, "boosted", expanding=True)
+    return _tree_walk_forward(spark, data_dir, boosted(rounds=rounds, depth=depth), expanding=True)
 
 
-def _fit_tree_months(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _fit_tree_months(spark: SparkSession, data_dir: str, kind: str | Estimator) -> DataFrame:
     rows = model_rows(spark, data_dir)
-    staged = stage(rows, f"{new_run_dir(spark, f'fit-{kind}')}/model_table", cluster_by=["year", "month", "row_index"])
+    staged = stage(rows, f"{new_run_dir(spark, f'fit-{kind}')}/model_table", cluster_by=["year", "month", "row_index"], partition_by=("year", "month"))
     months = [(r["year"], r["month"]) for r in staged.where("is_train").select("year", "month").distinct().collect()]
     fitted = fit_per_month(staged, sorted(months), kind)
     counts = staged.where("is_train").groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"))
@@ -496,9 +491,9 @@ def fit_forest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_tree_months(spark, data_dir, "forest")
 
 
-def fit_boosted_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_month(spark: SparkSession, data_dir: str, rounds: int = BOOSTED_ROUNDS, depth: int = BOOSTED_DEPTH) -> DataFrame:
     """Boosted trees per train month: tree count and feature importances."""
-    return _fit_tree_months(spark, data_dir, "boosted")
+    return _fit_tree_months(spark, data_dir, boosted(rounds=rounds, depth=depth))
 
 
 def fit_chosen_model(spark: SparkSession, data_dir: str, kind: str = "boosted") -> DataFrame:
@@ -520,7 +515,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- end to end
 
-def _backtest_publish(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _backtest_publish(spark: SparkSession, data_dir: str, kind: str | Estimator) -> DataFrame:
     run_dir = new_run_dir(spark, f"backtest-publish-{kind}")
     rows = model_rows(spark, data_dir)
     if kind == "linear":
@@ -540,9 +535,9 @@ def _backtest_publish(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     return forecasts.select("obs_date", "avg_actual", "avg_prediction")
 
 
-def backtest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_publish(spark: SparkSession, data_dir: str, rounds: int = BOOSTED_ROUNDS, depth: int = BOOSTED_DEPTH) -> DataFrame:
     """The forecasting script end to end with its default boosted-tree model."""
-    return _backtest_publish(spark, data_dir, "boosted")
+    return _backtest_publish(spark, data_dir, boosted(rounds=rounds, depth=depth))
 
 
 def backtest_publish_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -596,7 +591,8 @@ def forecast_message_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscribe_forecast_stream(spark: SparkSession, data_dir: str, starting: str = "earliest") -> DataFrame:
     """The topic read as a stream, appended as text with its position."""
     run_dir = new_run_dir(spark, "subscribe")
-    stream = streams.with_text(streams.message_stream(spark, table_path(data_dir, "forecast_messages"), starting=starting))
+    topic = streams.message_stream(spark, table_path(data_dir, "forecast_messages"), starting=starting, start_at=f"{run_dir}/start")
+    stream = streams.with_text(topic)
     streams.run_append(stream, f"{run_dir}/sink", f"{run_dir}/checkpoint")
     return streams.read_sink(spark, f"{run_dir}/sink", "msg_offset bigint, published_at timestamp, text string")
 
@@ -625,14 +621,11 @@ def forecast_series_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_consumer(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
-    """The consumer end to end: decode the stream, keep the first 16 messages, append them."""
+    """The consumer end to end: keep the first 16 messages of the stream, and decode those."""
     run_dir = new_run_dir(spark, "consumer")
-    stream = streams.decoded(streams.message_stream(spark, table_path(data_dir, "forecast_messages")))
+    stream = streams.message_stream(spark, table_path(data_dir, "forecast_messages"))
     streams.run_first_n(stream, n, f"{run_dir}/sink", f"{run_dir}/checkpoint")
-    schema = "msg_offset bigint, obs_date date, avg_actual double, avg_prediction double, corrupt string"
-    return streams.read_sink(spark, f"{run_dir}/sink", schema).select(
-        "msg_offset", "obs_date", "avg_actual", "avg_prediction", "corrupt"
-    )
+    return streams.decoded(streams.read_sink(spark, f"{run_dir}/sink", "msg_offset bigint, value binary"))
 
 
 # ---------------------------------------------------------------- CSV deliveries

@@ -30,7 +30,7 @@ def publish(messages: DataFrame, target: str, fmt: str = "text", topic: str | No
     the bootstrap servers).  One writer keeps the topic order, as a
     single-partition topic requires.
     """
-    ordered = messages.orderBy("seq").coalesce(1)
+    ordered = messages.repartition(1).sortWithinPartitions("seq")
     if fmt == "kafka":
         (
             ordered.select(F.col("value").cast("binary").alias("value"))

@@ -51,15 +51,6 @@ CSV_LINE_SCHEMA = StructType(
     ]
 )
 
-# Decoded forecast record.
-FORECAST_SCHEMA = StructType(
-    [
-        StructField("obs_date", DateType()),
-        StructField("avg_actual", DoubleType()),
-        StructField("avg_prediction", DoubleType()),
-    ]
-)
-
 # The five sales columns the models and the profile use, in feature order.
 SALES_COLUMNS = ["total_volume", "plu_4046", "plu_4225", "plu_4770", "total_bags"]
 

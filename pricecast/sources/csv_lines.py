@@ -40,8 +40,8 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+    """Take the quotes off each quoted part of a field; a doubled quote inside becomes one."""
+    return F.regexp_replace(F.regexp_replace(field, r'"((?:[^"]|"")*)"', "$1"), '""', '"')
 
 
 def _decimal(field: Column) -> Column:
@@ -64,8 +64,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     checks = [
         (F.size("__f") != len(CSV_FIELDS), "field_count"),
         (~f[1].rlike(_ISO_DATE) | F.try_to_date(f[1], "yyyy-MM-dd").isNull(), "obs_date"),
-        ((f[0] != "") & F.expr("try_cast(get(__f, 0) AS BIGINT)").isNull(), "row_index"),
-        ((f[12] != "") & F.expr("try_cast(get(__f, 12) AS INT)").isNull(), "year"),
+        ((f[0] != "") & (~f[0].rlike(_INTEGER) | F.expr("try_cast(get(__f, 0) AS BIGINT)").isNull()), "row_index"),
+        ((f[12] != "") & (~f[12].rlike(_INTEGER) | F.expr("try_cast(get(__f, 12) AS INT)").isNull()), "year"),
     ]
     for i, name in enumerate(CSV_FIELDS):
         if name in DECIMAL_FIELDS:

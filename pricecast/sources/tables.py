@@ -35,21 +35,6 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CSV_LINE_SCHEMA).parquet(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, sep: str = ",") -> DataFrame:
-    """Read CSV files with a header.
-
-    With ``schema`` the types are fixed and malformed rows become NULLs
-    (PERMISSIVE); without it the types are inferred in an extra pass, as a
-    quick look at an unknown file.
-    """
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema).option("mode", "PERMISSIVE")
-    return reader.csv(path)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for staged tables, stream sinks and stream checkpoints.
 
@@ -78,7 +63,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/pricecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> DataFrame:
+def stage(df: DataFrame, path: str, cluster_by: list[str] | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back.
 
     Used to cut lineage before a table is reused by many jobs (for example
@@ -87,22 +72,31 @@ def stage(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> Data
     written.  With ``cluster_by`` the rows are range-partitioned on those
     columns first, so each file covers a narrow key range and filters on the
     leading columns skip whole files and row groups by their statistics;
-    the last column should split large runs of equal leading keys.
+    the last column should split large runs of equal leading keys.  With
+    ``partition_by`` every value of those columns gets folders of its own, so a
+    filter on them never lists the files of other values.
     """
     if cluster_by:
         df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def split_file_path(path: str) -> tuple[str, str | None]:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder, on whatever file system its URI names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
+def split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder to list and file-name filter for a stream over ``path``.
 
     A file source streams a folder; a single file is streamed through its
     folder with a name filter.
     """
     stripped = path.rstrip("/")
-    if stripped.endswith(".parquet") and not os.path.isdir(stripped):
+    if stripped.endswith(".parquet") and not is_folder(spark, stripped):
         folder, name = os.path.split(stripped)
         return folder, name
     return stripped, None

@@ -12,11 +12,10 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pricecast.functions.messages import decode_forecasts, message_text
 from pricecast.schema import MESSAGE_SCHEMA
-from pricecast.sources.tables import split_file_path
+from pricecast.sources.tables import is_folder, split_file_path
 
 
 def message_stream(
@@ -26,12 +25,16 @@ def message_stream(
     starting: str = "earliest",
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    start_at: str | None = None,
 ) -> DataFrame:
     """Unbounded stream of ``msg_offset, published_at, value``.
 
     ``starting`` is ``earliest`` or ``latest``.  For Kafka, ``source`` is the
     topic and ``options`` carries at least ``kafka.bootstrap.servers``.  For
-    files, ``latest`` skips messages already present when the stream starts.
+    files, ``latest`` skips messages already present when the stream first
+    starts; the folder ``start_at`` keeps that position, so that a restart from
+    a checkpoint does not skip what arrived in between.  It belongs beside the
+    checkpoint.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -47,7 +50,7 @@ def message_stream(
         return raw.select(
             F.col("offset").alias("msg_offset"), F.col("timestamp").alias("published_at"), F.col("value")
         )
-    folder, name = split_file_path(source)
+    folder, name = split_file_path(spark, source)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**opts)
     if name:
         reader = reader.option("pathGlobFilter", name)
@@ -58,7 +61,11 @@ def message_stream(
         batch = spark.read.schema(MESSAGE_SCHEMA)
         if name:
             batch = batch.option("pathGlobFilter", name)
-        last = batch.format(fmt).load(folder).agg(F.max("msg_offset")).first()[0]
+        if start_at is None:
+            raise ValueError("starting='latest' needs start_at, a folder that keeps the first position")
+        if not is_folder(spark, start_at):
+            batch.format(fmt).load(folder).agg(F.max("msg_offset").alias("last")).write.parquet(start_at)
+        last = spark.read.schema("last bigint").parquet(start_at).first()["last"]
         if last is not None:
             stream = stream.where(F.col("msg_offset") > F.lit(last))
     return stream
@@ -88,11 +95,9 @@ def run_append(stream: DataFrame, sink: str, checkpoint: str, available_now: boo
 
 
 def _kept_before(spark: SparkSession, sink: str, batch_id: int) -> int:
-    try:
-        done = spark.read.parquet(sink)
-    except AnalysisException:
+    if not is_folder(spark, sink):
         return 0
-    return done.where(F.col("batch") < F.lit(batch_id)).count()
+    return spark.read.parquet(sink).where(F.col("batch") < F.lit(batch_id)).count()
 
 
 def run_first_n(
@@ -140,10 +145,9 @@ def run_first_n(
 
 def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     """Rows appended so far to a sink folder (empty with ``schema`` when nothing was written)."""
-    try:
-        return spark.read.parquet(sink)
-    except AnalysisException:
+    if not is_folder(spark, sink):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
 
 
 def latest_per_date(series: DataFrame) -> DataFrame:

@@ -102,3 +102,22 @@ def test_made_up_lines(spark):
     assert parsed[7]["reason"] == "field_count"
     assert parsed[8]["reason"] is None and math.isnan(parsed[8]["average_price"]) and parsed[8]["type"] is None
     assert parsed[9]["reason"] == "field_count"
+
+
+@pytest.mark.parametrize(
+    ("index", "year", "region", "want"),
+    [
+        ("7", "2020", '"Town, North"', "Town, North"),
+        ("7", "2020", '"Town, North"  ', "Town, North  "),
+        ("7", "2020", 'ab"c,d"e', "abc,de"),
+        ("7", "2020", '"the ""Old"" Town"', 'the "Old" Town'),
+        ("", "", '""', None),
+        (" 7 ", "2020", "Town", "invalid"),
+        ("7", "+2020", "Town", "invalid"),
+    ],
+)
+def test_quotes_and_integers(spark, index, year, region, want):
+    line = f"{index},2020-01-05,1.5,1,1,1,1,1,1,1,1,organic,{year},{region}"
+    row = parse_lines(spark.createDataFrame([(1, "a.csv", 2, line)], "line_id long, file_name string, line_no int, line string")).first()
+    assert (row["reason"] is not None) == (want == "invalid")
+    assert row["region"] == (None if want == "invalid" else want)

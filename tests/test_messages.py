@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricecast.plans import jobs
+from pricecast.schema import MESSAGE_SCHEMA
 
 
 def _reject_constant(name):
@@ -122,3 +123,19 @@ def test_both_encodings_of_one_record_decode_alike(spark):
     assert got[4] == (None, None, None, "not json")
     assert got[5] == (None, None, None, "")
     assert got[6] == (None, None, None, None)
+
+
+def test_only_one_whole_value_is_a_message(spark, tmp_path):
+    # Made-up messages: damaged on purpose.
+    good = '{"Date":"2024-01-07","avgAveragePrice":1.5,"avg_prediction":1.25}'
+    bad = [good + " trailing", good + good, good + ',"end"', good + "," + good, json.dumps(good + " x"), "[" + good + "]", good[:-1], ""]
+    values = [good.encode(), json.dumps(good).encode(), *(x.encode() for x in bad), b"\xff" + good.encode(), None]
+    rows = [(i, dt.datetime(2024, 1, 1), x) for i, x in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "forecast_messages.parquet"))
+    for job in (jobs.parse_forecast_messages, jobs.stream_forecast_series):
+        found = {r["msg_offset"]: r for r in job(spark, str(tmp_path)).collect()}
+        assert len(found) == len(values)
+        assert {i for i, r in found.items() if r["obs_date"]} == {0, 1}
+        assert [found[i + 2]["corrupt"] for i in range(len(bad))] == bad
+        assert found[len(bad) + 2]["corrupt"] == "\ufffd" + good
+        assert found[len(bad) + 3]["corrupt"] is None

@@ -7,11 +7,16 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from pricecast.functions.calendar import with_season_flags
 from pricecast.operators import features as feat
 from pricecast.operators import outliers, periods, profiling, projections
 from pricecast.operators.metrics import metric_report, regression_metrics
+from pricecast.operators.models import fit_model
+from pricecast.plans import jobs
+from pricecast.schema import OBSERVATION_SCHEMA
 
 
 def test_exact_fences_keep_both_ends(spark):
@@ -157,14 +162,48 @@ def test_keyed_split_is_stable_and_repeats_share_a_side(spark):
     assert 0.7 < sum(a.values()) / len(a) < 0.9
 
 
-def test_exact_quartiles_distributed_path_agrees(spark, monkeypatch):
+def test_exact_quartiles_over_several_partitions(spark):
     values = [float(v) for v in np.random.default_rng(7).integers(0, 2000, 3000)] + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in values], "price double").repartition(5)
-    single = outliers.quartiles(df, "price").first()
-    monkeypatch.setattr(outliers, "SINGLE_TASK_DISTINCT_VALUES", 0)
-    spread = outliers.quartiles(df, "price").first()
+    found = outliers.quartiles(df, "price").first()
     clean = sorted(v for v in values if v is not None and not math.isnan(v))
     n = len(clean)
-    want = (clean[math.ceil(0.25 * n) - 1], clean[math.ceil(0.75 * n) - 1])
-    assert (single["q1"], single["q3"]) == want
-    assert (spread["q1"], spread["q3"]) == want
+    assert (found["q1"], found["q3"]) == (clean[math.ceil(0.25 * n) - 1], clean[math.ceil(0.75 * n) - 1])
+    assert tuple(outliers.quartiles(df.where("price < 0"), "price").first()) == (None, None)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Small tables keep all their shuffle partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_results_come_in_order(spark, sf0001, many_partitions):
+    placed = jobs.sort_chronological(spark, sf0001)
+    assert placed.rdd.getNumPartitions() > 1
+    rows = placed.collect()
+    assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r["obs_date"] is not None, r["obs_date"], r["row_index"]) for r in rows if r["obs_date"]]
+    assert keys == sorted(keys)
+    dates = [r["obs_date"] for r in jobs.rows_per_date(spark, sf0001).collect() if r["obs_date"]]
+    assert dates == sorted(dates)
+    months = [tuple(r) for r in jobs.observed_months(spark, sf0001).collect()]
+    assert months == sorted(months)
+
+
+def test_profile_holds_large_indexes(spark, tmp_path):
+    row = (1 << 33, dt.date(2020, 1, 5), 1.5, *(1.0,) * 8, "organic", 2020, "Town")
+    spark.createDataFrame([row] * 3, OBSERVATION_SCHEMA).write.parquet(str(tmp_path / "price_obs.parquet"))
+    assert any(r["idx"] == 1 << 33 for r in jobs.data_profile(spark, str(tmp_path)).collect())
+
+
+def test_own_estimator_and_unseen_category(spark):
+    rows = [(float(i), *(float(i),) * 5, 2020, 1, "organic") for i in range(20)]
+    names = "price double, total_volume double, plu_4046 double, plu_4225 double, plu_4770 double, total_bags double, year int, month int, category string"
+    train = spark.createDataFrame(rows, names)
+    unseen = train.withColumn("category", F.lit("other"))
+    for kind in ("linear", DecisionTreeRegressor(featuresCol="features", labelCol="price")):
+        scored = fit_model(train, kind).transform(unseen).select("prediction").collect()
+        assert len(scored) == 20 and all(math.isfinite(r["prediction"]) for r in scored)

@@ -83,17 +83,37 @@ def test_consumer_keeps_first_sixteen_decoded(spark, sf001):
     assert_same_rows(rows, spark_rows(batch))
 
 
-def test_subscribe_latest_skips_existing_messages(spark, sf001):
+def test_subscribe_latest_skips_only_what_was_there_at_first(spark, sf001):
     src = tempfile.mkdtemp(prefix="msgs-")
     out = tempfile.mkdtemp(prefix="sub-")
     _message_files(sf001, src, [20])
-    stream = streams.with_text(streams.message_stream(spark, src, starting="latest"))
-    new = _message_files(sf001, src, [5], start=20)
-    streams.run_append(stream, f"{out}/sink", f"{out}/checkpoint")
+
+    def run():
+        stream = streams.message_stream(spark, src, starting="latest", start_at=f"{out}/start")
+        streams.run_append(streams.with_text(stream), f"{out}/sink", f"{out}/checkpoint")
+
+    run()
+    new = _message_files(sf001, src, [5], start=20)  # arrives while no query runs
+    run()
+    new += _message_files(sf001, src, [7], start=25)
+    run()
     got = sorted(r["msg_offset"] for r in spark.read.parquet(f"{out}/sink").collect())
     assert got == sorted(new)
 
 
+def test_streams_read_folder_tables_by_uri(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    os.mkdir(f"{folder}/forecast_messages.parquet")
+    total = pq.read_metadata(f"{sf0001}/forecast_messages.parquet").num_rows
+    _message_files(sf0001, f"{folder}/forecast_messages.parquet", [total // 2, total - total // 2])
+    uri = f"file://{folder}"
+    whole = spark_rows(jobs.parse_forecast_messages(spark, sf0001))
+    assert_same_rows(spark_rows(jobs.stream_forecast_series(spark, uri)), whole)
+    assert jobs.subscribe_forecast_stream(spark, uri).count() == total
+    assert jobs.forecast_series_by_date(spark, uri).count() == jobs.forecast_series_by_date(spark, sf0001).count() > 0
+    assert jobs.stream_first_messages(spark, uri).count() == jobs.forecast_consumer(spark, uri).count() == 16
+
+
 def test_subscribe_earliest_delivers_every_text(spark, sf001):
     rows = jobs.subscribe_forecast_stream(spark, sf001).collect()
     table = pq.read_table(f"{sf001}/forecast_messages.parquet").to_pylist()
