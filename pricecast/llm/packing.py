@@ -27,7 +27,7 @@ from pricecast.sources.tables import new_run_dir, stage
 #: Rests packed together, on average.
 GROUP = 800
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
 
 
 class _WordIds:
