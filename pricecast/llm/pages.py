@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 IMPORTANCE, PAGES = 0.3, 8
 #: Weight of a branch's build against that of its texts.
 BUILD = 0.1
+#: Parts that the pages of each host are dealt into when they meet its noisy branches.
+PARTS = 16
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -175,7 +177,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    marked = pages.join(noisy_branches(pages), "host", "left").select("page_id", "url", "html", "noise")
+    noise = noisy_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = pages.withColumn("part", F.pmod(F.xxhash64("url", "page_id"), F.lit(PARTS)).cast("int"))
+    marked = dealt.join(noise, ["host", "part"], "left").select("page_id", "url", "html", "noise")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
