@@ -1,4 +1,4 @@
-"""Links between members of the same bucket, without listing all pairs of a bucket.
+"""Groups of linked members of common buckets, without listing all pairs of a bucket.
 
 Similarity joins put likely partners into common buckets.  A bucket may hold very many members that
 are all alike, so its pairs are not listed.  Each member is compared with the bucket's smallest one
@@ -22,12 +22,12 @@ SHARE = 8
 ROUNDS = ((0, 1), (1, 16), (16, None))
 
 
-def bucket_links(members: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """Rows (a, b): links that connect all nodes which links within buckets connect.
+def bucket_groups(members: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Rows (node, component): the smallest node that links within buckets connect a node with.
 
     ``members`` has bucket and node (both long), ``traits`` has node and traits (a struct) for each.
     ``near`` is a cheap condition on ``traits_a`` and ``traits_b`` that links fulfil; ``verify`` adds ``linked`` to pairs (a, b).
-    Intermediate tables go to ``folder``.
+    Nodes that nothing is linked with and the smallest ones give no row.  Intermediate tables go to ``folder``.
     """
     buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
     members = stage(members.join(buckets.where("members > 1"), "bucket").join(traits, "node"), f"{folder}/members")
@@ -35,13 +35,18 @@ def bucket_links(members: DataFrame, traits: DataFrame, near: str, verify: Calla
     others = members.where("node != leader").select("bucket", F.col("node").alias("b"), F.col("traits").alias("traits_b"))
     first = leaders.join(others, "bucket").where(near).select("a", "b").distinct()
     tested = stage(verify(first), f"{folder}/links-0")
+    groups = connected_components(tested.where("linked").select("a", "b"))
+    largest = members.agg(F.max("members")).first()[0] or 0
     for turn, (low, high) in enumerate(ROUNDS, 1):
-        found = connected_components(tested.where("linked").select("a", "b"))
-        pairs = _open_pairs(members, found, low, high).where(near).select("a", "b").distinct()
+        if largest <= low * SHARE:
+            break  # no bucket has that many shares
+        pairs = _open_pairs(members, groups, low, high).where(near).select("a", "b").distinct()
         pairs = stage(pairs.join(tested, ["a", "b"], "left_anti"), f"{folder}/pairs-{turn}")
         if not pairs.isEmpty():
-            tested = tested.union(stage(verify(pairs), f"{folder}/links-{turn}"))
-    return tested.where("linked").select("a", "b")
+            found = stage(verify(pairs), f"{folder}/links-{turn}")
+            tested = tested.union(found)
+            groups = connected_components(groups.toDF("a", "b").union(found.where("linked").select("a", "b")))
+    return groups
 
 
 def _open_pairs(members: DataFrame, components: DataFrame, low: int, high: int | None) -> DataFrame:

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.buckets import bucket_links
-from pricecast.llm.components import connected_components
+from pricecast.llm.buckets import bucket_groups
 from pricecast.llm.words import WHITE_SPACE, Texts, mix, split_words, text_slices, window_hashes
 from pricecast.sources.tables import new_run_dir, stage
 
@@ -180,15 +179,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy(*same_set).agg(F.min("doc_id").alias("class"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("signature"))
     classes = stage(classes.select(*same_set, "class", "signature.*"), f"{folder}/classes")
-    merged = connected_components(_links(documents, classes, width, percent, folder)).withColumnRenamed("node", "class")
+    merged = _linked_classes(documents, classes, width, percent, folder).withColumnRenamed("node", "class")
     groups = classes.drop("bands", "sketch").join(merged, "class", "left").select(*same_set, F.coalesce("component", "class").alias("group_id"))
     own = F.when(F.expr("n_shingles > 0 and doc_id is not null"), F.col("group_id")).otherwise(F.col("doc_id"))
     result = signed.drop("bands", "sketch").join(groups, same_set, "left").withColumn("component_id", own)
     return result.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _links(documents: DataFrame, classes: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
-    """Verified links (a, b) that connect all classes which similar pairs connect."""
+def _linked_classes(documents: DataFrame, classes: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """Rows (node, component): the smallest class that verified links connect a class with."""
     traits = classes.select(F.col("class").alias("node"), F.struct(F.col("n_shingles").alias("n"), "sketch").alias("traits"))
     members = classes.select(F.explode("bands").alias("bucket"), F.col("class").alias("node"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
@@ -207,4 +206,4 @@ def _links(documents: DataFrame, classes: DataFrame, width: int, percent: int, f
     differing = " + ".join(f"bit_count({' | '.join(unlike[x : x + 4])})" for x in range(0, len(unlike), 4))
     most = SLOTS * 15 / 16 * (1 - percent / 100 + SLACK)
     near = f"100 * least(traits_a.n, traits_b.n) >= {percent} * greatest(traits_a.n, traits_b.n) and {differing} <= {most}"
-    return bucket_links(members, traits, near, verify, folder)
+    return bucket_groups(members, traits, near, verify, folder)

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.buckets import bucket_links
-from pricecast.llm.components import connected_components
+from pricecast.llm.buckets import bucket_groups
 from pricecast.llm.words import PUNCTUATION, Texts, mix, split_words, text_slices
 from pricecast.sources.tables import new_run_dir, stage
 
@@ -88,7 +87,7 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
         return both.selectExpr("a", "b", "levenshtein(shape_a, shape_b, least(most, 16)) >= 0 or most > 16 and levenshtein(shape_a, shape_b, most) >= 0 linked")
 
     near = f"bit_count(traits_a.sketch ^ traits_b.sketch) <= {DISTANCE}"
-    groups = connected_components(bucket_links(members, traits, near, verify, folder))
+    groups = bucket_groups(members, traits, near, verify, folder)
     placed = lines.select(*_PLACE, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed.drop("node"), f"{folder}/placed")
     first = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).where("n > 1")
