@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricecast.sources.tables import new_run_dir, stage
 
-#: Links that a task merges at a time.
+#: Links that a task merges at a time; tables with fewer are merged by one task.
 MERGED = 500_000
 
 
@@ -26,11 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Links (a long, b long) to rows (node, component): the smallest node of its component.
 
     Nodes without a link, links to oneself and links with a NULL end give no row; a component's
-    smallest node gives none either, as it stands for itself.
+    smallest node gives none either, as it stands for itself.  Links are read twice, so tables that
+    take long to compute should be staged.
     """
     folder = new_run_dir(links.sparkSession, "components")
     links = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-    links = stage(_merged(links.distinct()), f"{folder}/0")
+    links = stage(_merged(links.coalesce(links.count() // MERGED + 1)), f"{folder}/0")
     turn = 0
     while not _are_stars(links):
         turn += 1

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricecast.llm import repeated_passages
+from pricecast.llm import components, repeated_passages
 from pricecast.llm.class_model import score_texts
 from pricecast.llm.components import connected_components
 from pricecast.llm.decision_lists import learn_rules
@@ -70,8 +70,10 @@ def _ordered(rows):
     return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, str(row[1:])))
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 199)]
+@pytest.mark.parametrize("merged", [500_000, 20])
+def test_components_of_chains_and_stars(spark, merged, monkeypatch):
+    monkeypatch.setattr(components, "MERGED", merged)
+    links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 199), (None, 5)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(1, 21), 0), **dict.fromkeys(range(101, 160), 100), 200: 199}
 
