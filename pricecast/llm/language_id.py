@@ -25,6 +25,8 @@ from pricecast.sources.tables import new_run_dir, stage
 FEATURES = 1 << 15
 #: Most training texts of each language; they are picked by a hash of doc_id.
 SAMPLE = 600
+#: Parts that the documents of each language are dealt into before the sample is picked.
+PARTS = 256
 #: Step size, its damping, L1 and L2 weights, and passes over the sample.
 ALPHA, BETA, L1, L2, PASSES = 0.5, 1.0, 0.02, 0.1, 4
 #: Factor of the TF-IDF values, which are shares and so would be small.
@@ -133,9 +135,11 @@ def train_language_model(documents: DataFrame) -> Model:
     temperature.  Without any row the model knows no language.
     """
     known = documents.where("lang is not null and text is not null").select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE)
-    picked = stage(picked.select("doc_id", "lang", (F.col("place") % 5 == 0).alias("held")), f"{new_run_dir(documents.sparkSession, 'language-id')}/sample")
+    # The first of each part hold the first of all, so no task gets more than PARTS * SAMPLE rows of a common language at last.
+    for keys in (["lang", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(PARTS))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        known = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE)
+    picked = stage(known.select("doc_id", "lang", (F.col("place") % 5 == 0).alias("held")), f"{new_run_dir(documents.sparkSession, 'language-id')}/sample")
     texts = documents.select("doc_id", "text", "lang").join(F.broadcast(picked), ["doc_id", "lang"])
     rows = _count_features(texts).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
