@@ -1,16 +1,17 @@
-"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity, one line per group.
+"""Fuzzy line deduplication: rare word pairs, edit similarity, one line per group.
 
 Lines are compared by their words, without case and punctuation.  Equal lines are counted as one before
-anything is shuffled further.  Each distinct line gets a 64-bit SimHash of its words.  Two lines whose
-hashes differ in at most ``DISTANCE`` = 3 bits agree in at least two of five blocks of bits, so a join on
-each pair of blocks finds them all (Manku, Jain and Das Sarma, 2007).  Pairs are confirmed by the edit
-distance between their words, and of each connected group only the first occurrence stays.
+anything is shuffled further.  One edit of a word changes at most two of a line's pairs of neighbouring
+words, so similar lines have most pairs in common.  If all lines sort their pairs in the same order, two
+similar ones even share a pair among the first few of each (prefix filtering; Chaudhuri, Ganti and
+Kaushik, 2006).  Rare words come first in that order, which keeps the lines that share a pair few.  So no
+similar lines are missed.  They are confirmed by the edit distance between their words, and of each
+connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,13 @@ from pricecast.llm.buckets import bucket_groups
 from pricecast.llm.words import PUNCTUATION, Texts, mix, split_words, text_slices
 from pricecast.sources.tables import new_run_dir, stage
 
-DISTANCE = 3
-#: First bits and widths of the blocks.
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+#: Characters that stand for words: all of two or three bytes but surrogates.
+LETTERS = 0xFFFE - 0x80 - 0x800
 _PLACE = ["doc_id", "text_hash", "line"]
 
 
 def _lines(texts: Texts, least_words: int) -> tuple[np.ndarray, ...]:
-    """Text, number, hash, SimHash and words (a character each) of lines with enough words."""
+    """Text, number, hash and words (a character each) of lines with enough words."""
     words = split_words(texts, PUNCTUATION, fold_case=True)
     ends = np.append(0, np.cumsum(texts.data == 0x0A))
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
@@ -36,47 +36,116 @@ def _lines(texts: Texts, least_words: int) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (line[1:] != line[:-1]))[: len(text)])
     size = np.diff(np.append(new, len(text)))
     if not len(new):
-        return text, line, words.hash, words.hash, [], size
+        return text, line, words.hash, []
     within = np.arange(len(text)) - np.repeat(new, size)
     hashes = np.add.reduceat(mix(words.hash + within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), new)
-    bits = np.unpackbits(words.hash.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    votes = np.add.reduceat(bits, new, axis=0, dtype=np.int32)
-    sketch = np.packbits(votes * 2 > size[:, None], axis=1).view(">u8").astype(np.uint64)[:, 0]
-    # One of the 1,920 characters that take two bytes stands for each word.
-    letters = (words.hash % np.uint64(1920)).astype(np.uint16) + np.uint16(0x80)
+    letters = (words.hash % np.uint64(LETTERS)).astype(np.uint16) + np.uint16(0x80)
+    letters[letters >= 0xD800] += np.uint16(0x800)
     kept = np.flatnonzero(size >= least_words)
     shapes = [letters[a : a + n].tobytes().decode("utf-16-le") for a, n in zip(new[kept].tolist(), size[kept].tolist(), strict=True)]
-    return text[new[kept]], line[new[kept]], hashes[kept], sketch[kept], shapes, size[kept]
+    return text[new[kept]], line[new[kept]], hashes[kept], shapes
 
 
 def _find_lines(documents: DataFrame, least_words: int) -> DataFrame:
-    names = [*_PLACE, "node", "sketch", "shape"]
+    names = [*_PLACE, "node", "shape"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(1), 1 << 20):
-                text, line, node, sketch, shapes, _ = _lines(texts, least_words)
+                text, line, node, shapes = _lines(texts, least_words)
                 rows = pa.array(text + texts.row)
                 places = [batch.column(0).take(rows), batch.column(2).take(rows), pa.array(line.astype(np.int32))]
-                hashes = [pa.array(node.view(np.int64)), pa.array(sketch.view(np.int64))]
-                yield pa.RecordBatch.from_arrays([*places, *hashes, pa.array(shapes, pa.string())], names)
+                yield pa.RecordBatch.from_arrays([*places, pa.array(node.view(np.int64)), pa.array(shapes, pa.string())], names)
 
-    return documents.mapInArrow(run, "doc_id long, text_hash long, line int, node long, sketch long, shape string")
+    return documents.mapInArrow(run, "doc_id long, text_hash long, line int, node long, shape string")
+
+
+def _letters(shapes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of all shapes, one after another, and the number of each shape's."""
+    texts = shapes.to_pylist()
+    return np.frombuffer("".join(texts).encode("utf-16-le"), np.uint16), np.array([len(x) for x in texts], np.int64)
+
+
+def _letter_counts(distinct: DataFrame) -> np.ndarray:
+    """How often each character stands in the distinct lines."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            total += np.bincount(_letters(batch.column(0))[0], minlength=1 << 16)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["letter", "n"])
+
+    table = distinct.select("shape").mapInArrow(run, "letter long, n long").groupBy("letter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << 16)
+    counts[table["letter"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def _shared_by(size: int, percent: int) -> int:
+    """How many of its first pairs a line of ``size`` words needs, so that any similar line shares one."""
+    longest = size * 100 // percent
+    return max(size - other + 2 * (other * (100 - percent) // 100) + 1 for other in range(size, longest + 1))
+
+
+def _first_pairs(letters: np.ndarray, size: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and keys of their first pairs of neighbouring words, rare ones first.
+
+    The second time a line has a pair counts as another pair, and so on.
+    """
+    line = np.repeat(np.arange(len(size)), size)
+    at = np.flatnonzero(line[1:] == line[:-1])
+    line, pair = line[at], (letters[at].astype(np.uint64) << np.uint64(16)) | letters[at + 1]
+    rarity = counts[letters[at]] * counts[letters[at + 1]]
+    order = np.lexsort((pair, line))
+    new = np.append(True, (np.diff(line[order]) != 0) | (pair[order][1:] != pair[order][:-1]))[: len(order)]
+    nth = np.empty(len(order), np.uint64)
+    nth[order] = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    key = mix((pair | nth << np.uint64(32)) + np.uint64(1))
+    order = np.lexsort((key, rarity, line))
+    place = np.arange(len(order)) - np.searchsorted(line, line)
+    sizes, which = np.unique(size, return_inverse=True)
+    needed = np.array([_shared_by(int(x), percent) for x in sizes], np.int64)[which]
+    kept = order[place < needed[line]]
+    return line[kept], key[kept]
+
+
+def _parities(letters: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """128 bits for each line that say if the number of its words in each of 128 groups is odd."""
+    group = mix(letters.astype(np.uint64) + np.uint64(1)) >> np.uint64(57)
+    bits = np.zeros((len(letters), 2), np.uint64)
+    bits[np.arange(len(letters)), (group >> np.uint64(6)).astype(np.int64)] = np.uint64(1) << (group & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(size) - size, axis=0)
+
+
+def _keyed(distinct: DataFrame, percent: int) -> DataFrame:
+    """Rows (node, n, low, high, buckets): words, parities and first pairs of each distinct line."""
+    shared = distinct.sparkSession.sparkContext.broadcast(_letter_counts(distinct))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            letters, size = _letters(batch.column(1))
+            line, key = _first_pairs(letters, size, shared.value, percent)
+            bits = _parities(letters, size).view(np.int64)
+            bounds = np.searchsorted(line, np.arange(len(size) + 1)).astype(np.int32)
+            buckets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(key.view(np.int64)))
+            columns = [batch.column(0), pa.array(size.astype(np.int32)), pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy()), buckets]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "low", "high", "buckets"])
+
+    return distinct.select("node", "shape").mapInArrow(run, "node long, n int, low long, high long, buckets array<long>")
 
 
 def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> DataFrame:
     """Rows (doc_id, text_hash, lines): numbers of the lines that repeat an earlier one."""
     folder = new_run_dir(documents.sparkSession, "repeated-lines")
     lines = stage(_find_lines(documents, least_words), f"{folder}/lines")
-    distinct = stage(lines.groupBy("node").agg(F.min("sketch").alias("sketch"), F.min("shape").alias("shape")), f"{folder}/distinct")
-
-    def block(number: int) -> str:
-        first, width = _BLOCKS[number]
-        return f"(shiftrightunsigned(sketch, {first}) & {(1 << width) - 1}L)"
+    distinct = stage(lines.groupBy("node").agg(F.min("shape").alias("shape")), f"{folder}/distinct")
 
-    keys = [f"shiftleft({block(a)}, 20) + shiftleft({block(b)}, 40) + {number}L" for number, (a, b) in enumerate(combinations(range(5), 2))]
-    members = distinct.select(F.explode(F.array(*(F.expr(x) for x in keys))).alias("bucket"), "node")
-    traits = distinct.select("node", F.struct("sketch").alias("traits"))
+    keyed = stage(_keyed(distinct, percent), f"{folder}/keyed")
+    members = keyed.select(F.explode("buckets").alias("bucket"), "node")
+    traits = keyed.select("node", F.struct("n", "low", "high").alias("traits"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (distinct.select(F.col("node").alias(x), F.col("shape").alias(f"shape_{x}")) for x in "ab")
@@ -86,7 +155,10 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
         # Cheap for close lines; the full limit is only tried where the lower one is exceeded.
         return both.selectExpr("a", "b", "levenshtein(shape_a, shape_b, least(most, 16)) >= 0 or most > 16 and levenshtein(shape_a, shape_b, most) >= 0 linked")
 
-    near = f"bit_count(traits_a.sketch ^ traits_b.sketch) <= {DISTANCE}"
+    # An edit changes the length by one at most, and two parities.
+    most = f"floor(greatest(traits_a.n, traits_b.n) * {100 - percent} / 100)"
+    differing = "bit_count(traits_a.low ^ traits_b.low) + bit_count(traits_a.high ^ traits_b.high)"
+    near = f"abs(traits_a.n - traits_b.n) <= {most} and {differing} <= 2 * {most}"
     groups = bucket_groups(members, traits, near, verify, folder)
     placed = lines.select(*_PLACE, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed.drop("node"), f"{folder}/placed")
@@ -99,11 +171,12 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 5, percent: i
     """Keep one line of each group of equal or similar ones, over all documents.
 
     Takes doc_id and text and returns a row for each: doc_id, n_lines, n_removed and text without the
-    removed lines.  Lines end with a line feed.  Similar lines have SimHashes within ``DISTANCE`` bits
-    and an edit similarity of their words of ``percent`` / 100 or more.  The line in the document with
-    the smallest doc_id stays.  Lines with fewer than ``least_words`` words stay all.  A NULL text stays
+    removed lines.  Lines end with a line feed.  Similar lines have an edit similarity of their words of
+    ``percent`` / 100 or more, which is 70 at least.  The line in the document with the smallest doc_id stays.  Lines with fewer than ``least_words`` words stay all.  A NULL text stays
     NULL and has no line.  Rows with equal doc_id and text are one document.
     """
+    if percent < 70:
+        raise ValueError("lines with a similarity below 70 % need not share a pair of words")
     hashed = F.xxhash64(F.coalesce("text", F.lit("")))
     keyed = documents.select(F.col("doc_id").cast("long"), "text", hashed.alias("text_hash"))
     again = repeated_lines(keyed, least_words, percent)

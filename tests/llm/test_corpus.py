@@ -149,6 +149,23 @@ def test_similar_lines_leave_one(spark, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_up_to_a_fifth_of_other_words_are_found(spark):
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(3_000)]
+    rows, similar = [], set()
+    for i in range(300):
+        words = rng.choices(vocabulary, [1 / (x + 1) for x in range(3_000)], k=rng.choice([5, 9, 10, 25, 57]))
+        changed = list(words)
+        edits = rng.randint(1, len(words) // 5 + i % 2)
+        for at in rng.sample(range(len(words)), edits):
+            changed[at] = f"new{i}x{at}"
+        rows += [(i, " ".join(words)), (1_000 + i, " ".join(changed))]
+        if edits <= len(words) // 5:
+            similar.add(1_000 + i)
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
+    assert {r["doc_id"] for r in found} == similar
+
+
 def test_text_scores_beat_single_words(spark, empty):
     # Two made-up tongues: which one a word is from tells much about the next word.
     rng = random.Random(1)
