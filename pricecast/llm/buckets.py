@@ -3,8 +3,9 @@
 Similarity joins put likely partners into common buckets.  A bucket may hold very many members that
 are all alike, so its pairs are not listed.  Each member is compared with the bucket's smallest one
 first.  Whoever is not linked to the bucket's largest component by then is compared with growing
-shares of the members in other components, at last with all of them.  So no pair within a component
-is looked at again, and no link between two components is left out.
+shares of the members in other components, at last with all of them.  The shares of a bucket lie in a
+ring, and the distance of two members' shares tells the round of the pair, whichever of them asks.  So no
+pair within a component is looked at again, and no link between two components is left out.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from pricecast.llm.components import connected_components
 from pricecast.sources.tables import stage
 
-#: Members of a bucket that one is compared with at a time, and the shares by round.
+#: Members of a share of a bucket, and the distances between shares by round.
 SHARE = 8
-ROUNDS = ((0, 1), (1, 16), (16, None))
+ROUNDS = ((0, 1), (1, 8), (8, None))
 
 
 def bucket_groups(members: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
@@ -50,7 +51,7 @@ def bucket_groups(members: DataFrame, traits: DataFrame, near: str, verify: Call
 
 
 def _open_pairs(members: DataFrame, components: DataFrame, low: int, high: int | None) -> DataFrame:
-    """Pairs of one bucket but different components, from shares ``low`` to ``high`` of the bucket.
+    """Pairs of one bucket but different components, whose shares are ``low`` to ``high`` - 1 apart.
 
     Members of the bucket's largest component wait for the others to come to them.
     """
@@ -60,13 +61,17 @@ def _open_pairs(members: DataFrame, components: DataFrame, low: int, high: int |
     main = sizes.groupBy("bucket").agg(largest.alias("main"), F.count("*").alias("parts")).where("parts > 1")
     named = named.join(main, "bucket").withColumn("shares", F.ceil(F.col("members") / SHARE))
     named = named.withColumn("share", F.pmod(F.xxhash64("node", "bucket"), F.col("shares")))
-    last = F.col("shares") - 1 if high is None else F.least(F.col("shares"), F.lit(high)) - 1
+    half = F.floor(F.col("shares") / 2)
+    last = half if high is None else F.least(half, F.lit(high - 1))
     asking = named.where(F.col("component") != F.col("main")).where(last >= low)
-    asking = asking.withColumn("step", F.explode(F.sequence(F.lit(low).cast("long"), last.cast("long"))))
+    steps = F.sequence(F.lit(low).cast("long"), last.cast("long"))
+    both_ways = F.array_distinct(F.concat(steps, F.transform(steps, lambda x: F.pmod(-x, F.col("shares")))))
+    asking = asking.withColumn("step", F.explode(both_ways))
     share = F.pmod(F.col("share") + F.col("step"), F.col("shares")).alias("share")
     asking = asking.select("bucket", share, F.struct("node", "traits", "component").alias("x"))
-    asked = named.select("bucket", "share", F.struct("node", "traits", "component").alias("y"))
-    pairs = asking.join(asked, ["bucket", "share"]).where("x.component != y.component")
+    asked = named.select("bucket", "share", F.struct("node", "traits", "component").alias("y"), (F.col("component") == F.col("main")).alias("waits"))
+    # Where both ask, the smaller one does.
+    pairs = asking.join(asked, ["bucket", "share"]).where("x.component != y.component and (waits or x.node < y.node)")
     ends = F.when(F.expr("x.node < y.node"), F.struct(F.col("x").alias("a"), F.col("y").alias("b"))).otherwise(F.struct(F.col("y").alias("a"), F.col("x").alias("b")))
     pairs = pairs.select(ends.alias("pair"))
     return pairs.selectExpr("pair.a.node a", "pair.b.node b", "pair.a.traits traits_a", "pair.b.traits traits_b")

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.llm import components, repeated_passages
+from pricecast.llm.buckets import bucket_groups
 from pricecast.llm.class_model import score_texts
 from pricecast.llm.components import connected_components
 from pricecast.llm.decision_lists import learn_rules
@@ -78,6 +79,19 @@ def test_components_of_chains_and_stars(spark, merged, monkeypatch):
     assert found == {**dict.fromkeys(range(1, 21), 0), **dict.fromkeys(range(101, 160), 100), 200: 199}
 
 
+def test_one_link_joins_two_groups_of_a_large_bucket(spark, tmp_path):
+    # The second group is larger, but only one of its members is linked with one of the first.
+    rng = random.Random(5)
+    rows = [(bucket, bucket * 1_000 + i, int(i >= 110)) for bucket in range(12) for i in range(260)]
+    links = [(bucket * 1_000 + rng.randrange(1, 110)) * 100_000 + bucket * 1_000 + rng.randrange(110, 260) for bucket in range(12)]
+    members = spark.createDataFrame(rows, "bucket long, node long, side int")
+    sides = members.select("node", F.struct("side").alias("traits"))
+    linked = F.expr("(a % 1000 >= 110) = (b % 1000 >= 110)") | (F.col("a") * 100_000 + F.col("b")).isin(links)
+    groups = bucket_groups(members.select("bucket", "node"), sides, "true", lambda pairs: pairs.withColumn("linked", linked), str(tmp_path))
+    found = {r["node"]: r["component"] for r in groups.collect()}
+    assert {node for _, node, _ in rows if found.get(node, node) != node // 1_000 * 1_000} == set()
+
+
 def test_near_duplicates_equal_all_pairs(documents, empty):
     texts = {r[0]: r[1] for r in _texts() if r[0] is not None}
     sets = {}
