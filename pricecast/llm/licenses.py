@@ -4,7 +4,7 @@ A text that repeats the wording of a license gets much smaller once the compress
 license.  Stretches of lines that speak of rights are compressed with each template as a raw zstandard
 dictionary, and the templates are ranked by the bytes they save.  The first one whose wording the
 stretch really has, word by word, is the finding.  Its words are taken out and the rest is looked at
-again, so a stretch can hold several licenses.
+again, so a stretch can hold several licenses.  SPDX tags name their licenses themselves.
 """
 
 from __future__ import annotations
@@ -17,6 +17,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_GNU = (
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+)
+_FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+_GNU_TEMPLATES = tuple(
+    row
+    for license, name, version in _GNU
+    for row in (
+        (license, f"{name}, version {version}."),
+        (license, f"{name} v{version}."),
+        (f"{license}-or-later", f"{name}, version {version} or later."),
+        (f"{license}-or-later", f"{name}, version {version} or any later version."),
+        (license, f"{_FREE} {name} version {version} as published by the Free Software Foundation."),
+        (
+            f"{license}-or-later",
+            f"{_FREE} {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        ),
+    )
+)
+_CC_TEMPLATES = tuple(
+    row
+    for short, name in (
+        ("BY", "Attribution"),
+        ("BY-SA", "Attribution-ShareAlike"),
+        ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    )
+    for version in ("4.0", "3.0")
+    for row in (
+        (f"CC-{short}-{version}", f"CC {short} {version}"),
+        (f"CC-{short}-{version}", f"Creative Commons {name} {version}"),
+        *([(f"CC-{short}-{version}", f"Creative Commons {name.replace('NoDerivatives', 'NoDerivs')} {version}")] if "ND" in short else []),
+    )
+)
+
 #: License and wording, of short statements and of the notices that the licenses ask for.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -71,6 +113,22 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *_GNU_TEMPLATES,
+    ("GPL-2.0", "Licensed under the GPLv2."),
+    ("GPL-3.0", "Licensed under the GPLv3."),
+    *_CC_TEMPLATES,
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "Licensed under CC0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work."),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-1.0", "Eclipse Public License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License v2.0"),
+    ("EPL-2.0", "Eclipse Public License, Version 2.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0."),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0."),
+    ("MPL-2.0", "Mozilla Public License 2.0."),
 )
 
 CUES = r"(?i)licen[sc]|copyright|\brights\b|permission|warrant|redistribut|public domain|free software"
@@ -81,6 +139,14 @@ MISSING, ADDED = 0.05, 0.1
 
 _CUE = re.compile(CUES)
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+#: Words that make it another license, besides versions.
+_TELLING = set(
+    "lesser affero noderivatives noderivs derivatives derivs nd sharealike share alike sa noncommercial non commercial nc not".split()
+)
+_VERSION = re.compile(r"v?[0-9]+\.[0-9.]+|v[0-9]+")
+_ID = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*((?:\([ \t]*)*{_ID}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_ID})*)")
+_TAGGED = re.compile(rf"(?<![\w.+-])(WITH[ \t]+)?({_ID})")
 
 
 def _stretches(text: str) -> Iterator[tuple[int, str]]:
@@ -110,7 +176,7 @@ def _stretches(text: str) -> Iterator[tuple[int, str]]:
 def wording(template: list[str], words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
     """Where ``words`` have the template: start, stop, missing and added words; None if they don't.
 
-    A missing word that holds a digit, a version, makes it another license.
+    A missing or added version makes it another license, and so does a word like "lesser".
     """
     same = [x for x in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if x.size]
     if not same:
@@ -119,18 +185,26 @@ def wording(template: list[str], words: list[str]) -> tuple[int, int, list[str],
     matched = {x.a + i for x in same for i in range(x.size)}, {x.b + i for x in same for i in range(x.size)}
     missing = [word for i, word in enumerate(template) if i not in matched[0]]
     added = [words[i] for i in range(start, stop) if i not in matched[1]]
-    other = any(char.isdigit() for word in missing for char in word)
+    versions = [words[i] for i in range(start + 1, stop) if i not in matched[1] and words[i].isdigit() and words[i - 1] in ("version", "v")]
+    other = any(char.isdigit() for word in missing for char in word) or versions or any(_VERSION.fullmatch(word) for word in added)
+    other = other or not _TELLING.isdisjoint(missing + added)
     if other or len(missing) > MISSING * len(template) or len(added) > ADDED * len(template):
         return None
     return start, stop, missing, added
 
 
+def _tags(stretch: str) -> tuple[list[str], str]:
+    """Licenses that SPDX tags name, exceptions left out, and the text without the tags."""
+    names = [name for tag in _TAG.findall(stretch) for exception, name in _TAGGED.findall(tag) if not exception and name not in ("AND", "OR")]
+    return names, _TAG.sub(" ", stretch)
+
+
 def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """License statements: doc_id, license, line, bytes_saved, missing and added (words).
 
     Takes doc_id and text.  Gives a row for each statement, so none for texts without one, NULL texts
     included.  ``line`` is the first line, from 1 on, of the stretch that holds it; ``bytes_saved`` is by
-    how much the template shrinks that stretch.  Equal findings of repeated rows are all returned.
+    how much the template shrinks that stretch, for a license in an SPDX tag the length of its name.  Equal findings of repeated rows are all returned.
     """
     names = ["doc_id", "license", "line", "bytes_saved", "missing", "added"]
 
@@ -147,11 +221,17 @@ def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
             found = []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 for line, stretch in _stretches(text):
+                    tagged, stretch = _tags(stretch)
+                    found += [(row, name, line, len(name), [], []) for name in tagged]
                     words = _WORD.findall(stretch.lower())
                     while words:
+                        there = set(words)
+                        likely = [i for i, (_, x, _) in enumerate(known) if sum(word not in there for word in x) <= MISSING * len(x)]
+                        if not likely:
+                            break
                         block = " ".join(words).encode()
                         size = len(plain.compress(block))
-                        ranked = sorted(((size - len(x.compress(block)), -i) for i, (_, _, x) in enumerate(known)), reverse=True)
+                        ranked = sorted(((size - len(known[i][2].compress(block)), -i) for i in likely), reverse=True)
                         for saved, place in ranked:
                             name, template, _ = known[-place]
                             if saved > 0 and (match := wording(template, words)):

@@ -251,6 +251,32 @@ def test_license_wording(spark, empty):
     assert find_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("GNU Lesser General Public License as published, version 3", set()),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", {"LGPL-3.0"}),
+        ("GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("Under the GNU General Public License, version 2 or later.", {"GPL-2.0-or-later"}),
+        (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+            "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+            {"AGPL-3.0-or-later"},
+        ),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", {"CC-BY-ND-4.0"}),
+        ("Licensed under CC BY-NC-SA 4.0.", {"CC-BY-NC-SA-4.0"}),
+        ("Licensed under CC0 1.0.", {"CC0-1.0"}),
+        ("Distributed under the Boost Software License, Version 1.0.", {"BSL-1.0"}),
+        ("Made available under the Eclipse Public License 2.0", {"EPL-2.0"}),
+        ("// SPDX-License-Identifier: MIT", {"MIT"}),
+        ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause", {"GPL-2.0-only", "BSD-3-Clause"}),
+    ],
+)
+def test_similar_licenses_are_told_apart(spark, text, licenses):
+    found = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert {r["license"] for r in found} == licenses and len(found) == len(licenses)
+
+
 def test_article_of_pages(spark):
     page = "<body><nav>menu</nav><article><h1>T&eacute;</h1><p>a <b>b<br>c<p>d<div class='ad'>buy</div></article><footer>f</footer>"
     rows = [(1, "http://a.x/1", page), (2, None, None), (3, "http://a.x/2", ""), (4, "x", page[:60])]
