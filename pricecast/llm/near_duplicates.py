@@ -27,8 +27,8 @@ BANDS = 32
 ROWS = 5
 #: Slots of a signature; the bands take the first ones, and all estimate the similarity of candidates.
 SLOTS = 256
-#: Candidates whose estimate is further below the limit are not compared, a bit over 2.5 deviations.
-SLACK = 0.07
+#: Candidates whose estimate is further below the limit are not compared, over 4 deviations.
+SLACK = 0.12
 _RANK = np.uint64(48)
 
 
@@ -171,7 +171,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     blank text is linked with nothing.  Rows that repeat a doc_id are one document.  A row without
     doc_id is linked with nothing and kept, its component_id is NULL.  With 32 bands of 5 rows a
     pair at 0.8 shares no bucket with a probability of 3 in a million, and its estimate falls short
-    with one of 3 in a thousand; both vanish quickly for closer pairs, and a group has many.
+    with one of that order; both vanish quickly for closer pairs, and a group has many.
     """
     folder = new_run_dir(documents.sparkSession, "near-duplicates")
     signed = stage(signatures(documents, width), f"{folder}/signatures")

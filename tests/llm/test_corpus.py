@@ -127,6 +127,16 @@ def test_repeated_passages_equal_counted_windows(documents, empty, large, monkey
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_pairs_at_the_limit_are_linked(spark):
+    # Sets of 90 words, 80 of them common: a similarity of exactly 0.8.
+    rows = []
+    for i in range(4_000):
+        common = " ".join(f"c{i}x{x}" for x in range(80))
+        rows += [(2 * i + side, common + "".join(f" s{i}x{side}x{x}" for x in range(10))) for side in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), width=1)
+    assert found.where("kept").count() == 4_000
+
+
 def test_contamination_equals_search_for_each_window(spark, documents, empty):
     texts = [r[1] for r in _texts()]
     items = [(1, texts[1]), (2, "one"), (3, None), (4, "?!"), (5, " ".join(_words(texts[4])[:12]).upper()), (5, texts[9])]
