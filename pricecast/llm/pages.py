@@ -3,16 +3,19 @@
 Pages of one host share their layout.  Merging their element trees shows which branches say the same on
 every page: those are menus and notices, whatever their markup (Yi, Liu and Li, "Eliminating Noisy
 Information in Web Pages", 2003).  A branch's importance has two parts, both from entropies over the
-host's pages: how differently it is built, and how few pages share its texts.  Branches of low
-importance are taken out of every page, and so is what the markup itself declares as no part of the
-article.
+host's pages: how differently it is built, and how few pages share its texts.  An article element adds
+to it.  Branches of low importance are taken out of every page, and so is what the markup itself declares
+as no part of the article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Branches below this importance are noise, on hosts with at least so many pages.
-IMPORTANCE, PAGES = 0.3, 8
+IMPORTANCE, PAGES = 0.3, 3
+#: What a branch in or around an article element has more.
+ARTICLE = 0.2
 #: Weight of a branch's build against that of its texts.
 BUILD = 0.1
 #: Parts that the pages of each host are dealt into when they meet its noisy branches.
@@ -56,25 +61,30 @@ class Block(NamedTuple):
     text: str
 
 
-def _labels(rest: str) -> tuple[str, bool]:
-    """Class and id of an element, and if its attributes mark it as noise."""
-    names, noise = [], False
+def _labels(rest: str) -> tuple[str, bool, bool]:
+    """Class and id of an element, if it is hidden, and if its labels speak of noise."""
+    names, hidden, noise = [], False, False
     for name, value in _LABELS.findall(rest):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            noise = True
+            hidden = True
         elif name in ("class", "id", "role"):
             names.append(value)
             noise = noise or any(x.lower() in _NOISE_WORDS for x in _WORD.findall(value))
-    return re.sub(r"\d+", "0", " ".join(names)), noise
+    return re.sub(r"\d+", "0", " ".join(names)), hidden, noise
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without elements whose markup says that they are noise.
 
-    Understands unclosed elements, and pages that break off anywhere.
+    Labels such as "sidebar" do not count on an element that is or holds an article, nor, on a page
+    without one, on an element with most of the text.  Understands unclosed elements, and pages that
+    break off anywhere.
     """
-    found: list[Block] = []
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    labelled: list[tuple[int, int]] = []  # depth and number of the open elements with such labels
+    holders: set[int] = set()
+    numbers = count()
     stack: list[tuple[str, str, bool]] = []  # tag, branch, noise
     text: list[str] = []
     noisy = articles = at = 0
@@ -83,7 +93,7 @@ def blocks(page: str) -> list[Block]:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
             inner = next((branch for tag, branch, _ in reversed(stack) if tag not in _INLINE), "")
-            found.append(Block(inner, articles > 0, words))
+            found.append((Block(inner, articles > 0, words), tuple(number for _, number in labelled)))
         text.clear()
 
     def leave(depth: int) -> None:
@@ -92,6 +102,8 @@ def blocks(page: str) -> list[Block]:
             noisy -= noise
             articles -= tag in ("article", "main")
         del stack[depth:]
+        while labelled and labelled[-1][0] >= depth:
+            labelled.pop()
 
     for token in _TOKEN.finditer(page):
         if not noisy:
@@ -113,8 +125,14 @@ def blocks(page: str) -> list[Block]:
                 # A paragraph ends where the next block begins, an item or row where its sibling does.
                 while stack and (stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "dt", "dd", "tr")):
                     leave(len(stack) - 1)
-            labels, noise = _labels(token["rest"]) if token["rest"].strip() else ("", False)
-            noise = noise and tag not in ("html", "body") or tag in _NOISE_TAGS or tag == "header" and not articles
+            labels, hidden, named = _labels(token["rest"]) if token["rest"].strip() else ("", False, False)
+            noise = (hidden and tag not in ("html", "body")) or (named and tag in _INLINE) or tag in _NOISE_TAGS or (tag == "header" and not articles)
+            if tag in ("article", "main"):
+                # An article within another one is a comment or the like.
+                if all(outer != "article" for outer, _, _ in stack):
+                    holders.update(number for _, number in labelled)
+            elif named and tag not in _INLINE and tag not in ("html", "body"):
+                labelled.append((len(stack), next(numbers)))
             branch = f"{stack[-1][1] if stack else ''}/{tag}{'.' + labels if labels else ''}"
             stack.append((tag, branch, noise))
             noisy += noise
@@ -122,7 +140,12 @@ def blocks(page: str) -> list[Block]:
     if not noisy:
         text.append(page[at:])
     flush()
-    return found
+    if not any(block.in_article for block, _ in found):
+        size: Counter[int] = Counter()
+        for block, inside in found:
+            size.update(dict.fromkeys(inside, len(block.text)))
+        holders.update(number for number, n in size.items() if 2 * n > sum(len(block.text) for block, _ in found))
+    return [block for block, inside in found if holders.issuperset(inside)]
 
 
 def _branches(branch: str) -> list[str]:
@@ -134,8 +157,7 @@ def _branches(branch: str) -> list[str]:
 def noisy_branches(pages: DataFrame) -> DataFrame:
     """Rows (host, noise): the branches of low importance of each host that has any.
 
-    Nothing within an article, and nothing around one, is judged: its text is what is looked for, and
-    copies of an article on one site would make it look like a menu.
+    Pages with the same article count once, as copies would make it look like a menu.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,36 +165,56 @@ def noisy_branches(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = blocks(page)
-                kept = {x for block in found if block.in_article for x in _branches(block.branch)}
+                article = [block for block in found if block.in_article]
+                around = {x for block in article for x in _branches(block.branch)}
+                copy = hashlib.blake2b("\n".join(block.text for block in article or found).encode("utf-8", "replace"), digest_size=8).digest()
+                copy = int.from_bytes(copy, "big", signed=True)
                 texts: dict[str, list[str]] = {}
                 for block in found:
                     for branch in _branches(block.branch):
-                        if branch not in kept:
-                            texts.setdefault(branch, []).append(block.text)
+                        texts.setdefault(branch, []).append(block.text)
                 for branch, said in texts.items():
-                    rows += [(host, branch, False, text) for text in set(said)]
-                    rows.append((host, branch, True, str(len(said))))
-            columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-            kinds = (pa.string(), pa.string(), pa.bool_(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["host", "branch", "build", "feature"])
-
-    features = pages.select("host", "html").mapInArrow(run, "host string, branch string, build boolean, feature string")
-    spread = features.groupBy("host", "branch", "build", F.xxhash64("feature").alias("feature")).agg(F.count("*").alias("n"))
+                    rows += [(host, branch, False, text, copy, branch in around) for text in set(said)]
+                    rows.append((host, branch, True, str(len(said)), copy, branch in around))
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            kinds = (pa.string(), pa.string(), pa.bool_(), pa.string(), pa.int64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["host", "branch", "build", "feature", "copy", "article"])
+
+    schema = "host string, branch string, build boolean, feature string, copy long, article boolean"
+    features = pages.select("host", "html").mapInArrow(run, schema).withColumn("feature", F.xxhash64("feature"))
+    once = features.groupBy("host", "branch", "build", "feature", "copy").agg(F.max("article").alias("article"))
+    spread = once.groupBy("host", "branch", "build", "feature").agg(F.count("*").alias("n"), F.max("article").alias("article"))
     on = F.sum(F.when(F.col("build"), F.col("n")))
     shared = F.sum(F.when(~F.col("build"), F.col("n") * F.log("n"))) / F.sum(F.when(~F.col("build"), F.col("n")))
     alike = F.sum(F.when(F.col("build"), F.col("n") * F.log("n")))
-    nodes = spread.groupBy("host", "branch").agg(on.alias("pages"), shared.alias("shared"), alike.alias("alike")).where(F.col("pages") >= PAGES)
+    nodes = spread.groupBy("host", "branch").agg(on.alias("pages"), shared.alias("shared"), alike.alias("alike"), F.max("article").alias("article")).where(F.col("pages") >= PAGES)
     text_part = 1 - F.col("shared") / F.log("pages")
     build_part = 1 - F.col("alike") / (F.col("pages") * F.log("pages"))
-    low = nodes.where(BUILD * build_part + (1 - BUILD) * text_part < IMPORTANCE)
+    importance = BUILD * build_part + (1 - BUILD) * text_part + F.when(F.col("article"), ARTICLE).otherwise(0)
+    low = nodes.where(importance < IMPORTANCE)
     return low.groupBy("host").agg(F.collect_list("branch").alias("noise"))
 
 
+def _size(found: list[Block]) -> int:
+    return sum(len(block.text) for block in found)
+
+
+def _article(found: list[Block], noise: set[str]) -> list[Block]:
+    """The blocks of a page that make its article, given the noisy branches of its host."""
+    left = [block for block in found if noise.isdisjoint(_branches(block.branch))]
+    inside = [block for block in found if block.in_article]
+    if 2 * _size([block for block in left if block.in_article]) < _size(inside):
+        # Other pages have nearly the same article: what they share is no notice.
+        left = [block for block in found if block.in_article or noise.isdisjoint(_branches(block.branch))]
+    inside = [block for block in left if block.in_article]
+    return inside if 2 * _size(inside) >= _size(left) else left
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """The article of every page: page_id, url and text, its blocks joined by line feeds.
 
-    Takes page_id, url and html.  If a page has an article or main element with text, that is the
-    article, else all that is left of the page.  A NULL or empty page has an empty text.  White space
+    Takes page_id, url and html.  What the noisy branches leave of a page is its article; if article
+    or main elements have at least half of that text, only theirs is.  A NULL or empty page has an empty text.  White space
     in a block, line breaks included, is one space.  Pages without a host in their url form one site.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
@@ -185,12 +227,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, noise in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                found = blocks(page)
-                if any(block.in_article for block in found):
-                    found = [block for block in found if block.in_article]
-                elif noise:
-                    noise = set(noise)
-                    found = [block for block in found if noise.isdisjoint(_branches(block.branch))]
+                found = _article(blocks(page), set(noise or ()))
                 texts.append("\n".join(block.text for block in found))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

@@ -294,3 +294,26 @@ def test_article_of_pages(spark):
     found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1] == "Té\na b c\nd" and found[2] == found[3] == "" and found[4] == "Té\na b"
     assert [found[10 + i] for i in range(20)] == [f"own {i}" for i in range(20)]
+
+
+def test_labels_do_not_empty_pages(spark):
+    pages = [
+        "<div class='content with-sidebar'><article class='post no-comments'><p>The article</p></article><div class=sidebar>links</div></div>",
+        "<main id=share-page><div class=with-sidebar><article>The article</article></div><div class=share>Share</div></main>",
+        "<div class='content with-sidebar'><p>The article</p></div><p>end</p>",
+    ]
+    rows = [(i, f"http://{i}.x/", page) for i, page in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "The article", 1: "The article", 2: "The article\nend"}
+
+
+def test_notices_inside_articles_and_teasers_beside_the_text(spark):
+    notice = "<main><div class=x>Read our terms</div><p>All about number {0}</p><p>{0} is a number</p></main>"
+    rows = [(i, f"http://a.x/{i}", notice.format(i)) for i in range(4)]
+    # Copies of one article, which are no notices.
+    rows += [(10 + i, f"http://b.x/{i}", "<article><p>The same article</p></article>") for i in range(5)]
+    rows += [(20, "http://c.x/", "<div class=t><p>The long text of this page, in a plain element</div><article>Read more</article>")]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(4)] == [f"All about number {i}\n{i} is a number" for i in range(4)]
+    assert {found[10 + i] for i in range(5)} == {"The same article"}
+    assert found[20].startswith("The long text of this page")
