@@ -4,10 +4,10 @@ The probability of a token is that of its class after the class of the token bef
 the token within its class.  Exchange clustering finds the classes: an entry moves to the class that
 makes the transitions into and out of it likeliest.
 
-Entries are the ``FREQUENT`` most frequent words, the end of a text, and ``ENDINGS`` groups of all other
-words by their last three bytes, each with the counts of its own words.  So every word has a class and
-a probability, also one never seen, while the tables of classes keep one size for any corpus.  Word
-counts do grow with the corpus: the ``KNOWN`` most frequent are sent to all tasks, the rest is joined.
+Entries are all words seen ``SEEN`` times or more, ``ENDINGS`` groups of rarer words by their last three
+bytes, and the end of a text.  So every word has a class and a probability, also one never seen.  Pairs
+of entries and the gains of their moves stay in Spark tables; the words with entries, 25 bytes each, are
+sent to all tasks.  The counts of rarer words are joined.
 """
 
 from __future__ import annotations
@@ -17,29 +17,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.words import WHITE_SPACE, Texts, Words, split_words, text_slices
 from pricecast.sources.tables import new_run_dir, stage
 
-FREQUENT, ENDINGS, KNOWN = 4096, 1024, 1 << 18
+SEEN, ENDINGS = 5, 1024
 CLASSES, ROUNDS = 64, 12
 #: Added to every count, and to that of one unseen word.
 UNSEEN = 0.1
 
-_END = FREQUENT + ENDINGS
-_ENTRIES = _END + 1
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[0x41:0x5B] += 32
 
 
 class Vocabulary(NamedTuple):
-    """The most frequent words, sorted by hash: their counts, and entries (-1 for none of its own)."""
+    """Words with entries of their own, sorted by hash, and their counts.  Groups of endings follow, then the end."""
 
     words: np.ndarray
     counts: np.ndarray
-    entries: np.ndarray
+
+    @property
+    def end(self) -> int:
+        return len(self.words) + ENDINGS
 
 
 def _endings(texts: Texts, words: Words) -> np.ndarray:
@@ -80,78 +82,100 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _pair_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Rows (pair, n): how often an entry follows another; a text begins after an end."""
-    own = vocabulary.entries >= 0
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(x[own] for x in vocabulary))
+    """Rows (before, after, n): how often an entry follows another; a text begins after an end."""
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = Vocabulary(*shared.value)
+        vocabulary = Vocabulary(*shared.value)
+        entries_all = vocabulary.end + 1
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                entries, _ = _entries(part, split_words(part, WHITE_SPACE, fold_case=True), frequent)
-                pairs = np.append(_END, entries[:-1]).astype(np.int64) * _ENTRIES + entries
+                entries, _ = _entries(part, split_words(part, WHITE_SPACE, fold_case=True), vocabulary)
+                pairs = np.append(vocabulary.end, entries[:-1]).astype(np.int64) * entries_all + entries
                 found, count = np.unique(pairs, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], ["pair", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found // entries_all), pa.array(found % entries_all), pa.array(count)], ["before", "after", "n"])
 
-    return texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(run, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
 
 
 def _entries(texts: Texts, words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Entry of every token, ends included, and the words' places in the vocabulary."""
     place = _look_up(vocabulary, words.hash)
-    entry = np.where(place >= 0, vocabulary.entries[place], -1) if len(vocabulary.words) else place
-    entry = np.where(entry >= 0, entry, FREQUENT + _endings(texts, words))
-    return _with_ends(entry, words.first, _END), place
+    entry = np.where(place >= 0, place, len(vocabulary.words) + _endings(texts, words))
+    return _with_ends(entry, words.first, vocabulary.end), place
 
 
-def _contexts(pairs: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often entries are followed by, and follow, each class: two tables of entries by classes."""
-    shared = pairs.sparkSession.sparkContext.broadcast(classes)
+def _class_pairs(pairs: DataFrame, shared: Broadcast) -> np.ndarray:
+    """How often each class follows each class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * _ENTRIES * CLASSES, np.int64)
+        total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            before, after = pair // _ENTRIES, pair % _ENTRIES
-            np.add.at(total, before * CLASSES + shared.value[after], n)
-            np.add.at(total, (_ENTRIES + after) * CLASSES + shared.value[before], n)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+            before, after, n = (column.to_numpy() for column in batch.columns)
+            np.add.at(total, shared.value[before].astype(np.int64) * CLASSES + shared.value[after], n)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
 
     table = pairs.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(2 * _ENTRIES * CLASSES)
+    total = np.zeros(CLASSES * CLASSES)
     total[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return tuple(total.reshape(2, _ENTRIES, CLASSES))
-
+    return total.reshape(CLASSES, CLASSES)
 
-def _transitions(after: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the smoothed probability of each class after each class."""
-    counts = np.zeros((CLASSES, CLASSES))
-    np.add.at(counts, classes, after)
-    overall = (counts.sum(axis=0) + 1) / (counts.sum() + CLASSES)
-    return np.log((counts + overall) / (counts.sum(axis=1, keepdims=True) + 1))
 
+def _wanted(pairs: DataFrame, shared: Broadcast, transitions: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries, and the class of each that makes the transitions into and out of it likeliest."""
 
-def exchange_clusters(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, after, n = (column.to_numpy() for column in batch.columns)
+            cells = np.concatenate([before * 2 * CLASSES + shared.value[after], (after * 2 + 1) * CLASSES + shared.value[before]])
+            found, place = np.unique(cells, return_inverse=True)
+            total = np.bincount(place, np.concatenate([n, n]), len(found)).astype(np.int64)
+            columns = [found // (2 * CLASSES), (found % (2 * CLASSES)).astype(np.int32), total]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["entry", "cell", "n"])
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            cells, counts = batch.column(1), batch.column(2)
+            row = np.repeat(np.arange(len(batch)), cells.value_lengths().to_numpy())
+            total = np.zeros((len(batch), 2 * CLASSES))
+            total[row, cells.flatten().to_numpy()] = counts.flatten().to_numpy()
+            after, before = total[:, :CLASSES], total[:, CLASSES:]
+            gain = after @ transitions.T + before @ transitions - after.sum(axis=1)[:, None] * members
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain.argmax(axis=1).astype(np.int32))], ["entry", "class"])
+
+    summed = pairs.mapInArrow(contexts, "entry long, cell int, n long").groupBy("entry", "cell").agg(F.sum("n").alias("n"))
+    lists = summed.groupBy("entry").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).select("entry", "cells.cell", "cells.n")
+    table = lists.mapInArrow(gains, "entry long, class int").toArrow()
+    return table["entry"].to_numpy(), table["class"].to_numpy()
+
+
+def exchange_clusters(pairs: DataFrame, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of every entry, and the logarithms of the transition probabilities between classes.
 
-    All entries are judged by the same counts, and half of the movers move at a time, so that two of
-    them do not pass each other for ever.  The likeliest assignment of all rounds is returned.
+    ``size`` has the tokens of each entry.  All entries are judged by the same counts, and half of the
+    movers move at a time, so that two of them do not pass each other for ever.  The likeliest
+    assignment of all rounds is returned.
     """
     random = np.random.default_rng(0)
-    classes = random.integers(0, CLASSES, _ENTRIES)
+    classes = random.integers(0, CLASSES, len(size)).astype(np.uint8)
     best, best_value = None, -np.inf
     for _ in range(ROUNDS):
-        after, before = _contexts(pairs, classes)
-        transitions = _transitions(after, classes)
-        size = after.sum(axis=1)
-        members = np.log(np.bincount(classes, size, CLASSES) + 1)
-        value = (after * transitions[classes]).sum() - (size * members[classes]).sum()
+        shared = pairs.sparkSession.sparkContext.broadcast(classes)
+        counts = _class_pairs(pairs, shared)
+        overall = (counts.sum(axis=0) + 1) / (counts.sum() + CLASSES)
+        transitions = np.log((counts + overall) / (counts.sum(axis=1, keepdims=True) + 1))
+        in_class = np.bincount(classes, size, CLASSES)
+        members = np.log(in_class + 1)
+        value = (counts * transitions).sum() - (in_class * members).sum()
         if value > best_value:
-            best, best_value = (classes.copy(), transitions), value
-        gain = after @ transitions.T + before @ transitions - size[:, None] * members
-        wanted = gain.argmax(axis=1)
-        moves = (wanted != classes) & (size > 0) & (random.random(_ENTRIES) < 0.5)
+            best, best_value = (classes, transitions), value
+        entries, found = _wanted(pairs, shared, transitions, members)
+        wanted = classes.copy()
+        wanted[entries] = found
+        shared.unpersist()
+        moves = (wanted != classes) & (random.random(len(size)) < 0.5)
         if not moves.any():
             break
         classes = np.where(moves, wanted, classes)
@@ -171,25 +195,25 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     training = texts.where("learned")
     counts = stage(_word_counts(training), f"{folder}/counts")
     ends = training.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
-    hashes, endings, known = top["word"].to_numpy().view(np.uint64), top["ending"].to_numpy(), top["n"].to_numpy()
-    own = np.where(np.arange(len(known)) < FREQUENT, np.arange(len(known)), -1)
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order], known[order], own[order])
+    top = counts.where(F.col("n") >= SEEN).toArrow()
+    order = np.argsort(top["word"].to_numpy().view(np.uint64))
+    hashes, endings, known = (top[x].to_numpy()[order] for x in ("word", "ending", "n"))
+    vocabulary = Vocabulary(hashes.view(np.uint64), known)
+    own, end = len(known), vocabulary.end
 
-    tokens, kinds = np.zeros(_ENTRIES), np.ones(_ENTRIES)
+    tokens, kinds = np.zeros(end + 1), np.ones(end + 1)
     for row in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
-        tokens[FREQUENT + row["ending"]], kinds[FREQUENT + row["ending"]] = row["n"], row["kinds"]
+        tokens[own + row["ending"]], kinds[own + row["ending"]] = row["n"], row["kinds"]
     train_tokens, distinct = int(tokens.sum()) + ends, int(counts.count()) + (ends > 0)
-    np.subtract.at(tokens, FREQUENT + endings[:FREQUENT], known[:FREQUENT])
-    np.subtract.at(kinds, FREQUENT + endings[:FREQUENT], 1)
-    tokens[: min(FREQUENT, len(known))], tokens[_END] = known[:FREQUENT], ends
+    np.subtract.at(tokens, own + endings, known)
+    np.subtract.at(kinds, own + endings, 1)
+    tokens[:own], tokens[end] = known, ends
 
-    classes, transitions = exchange_clusters(stage(_pair_counts(training, vocabulary), f"{folder}/pairs"))
+    classes, transitions = exchange_clusters(stage(_pair_counts(training, vocabulary), f"{folder}/pairs"), tokens)
     in_class = np.bincount(classes, tokens + UNSEEN, CLASSES)
     emission = np.log10((tokens + UNSEEN) / in_class[classes])
     # Within a group of endings, a word's share follows from its own count, which is added later.
-    grouped = slice(FREQUENT, _END)
+    grouped = slice(own, end)
     emission[grouped] -= np.log10(tokens[grouped] + UNSEEN * (np.maximum(kinds[grouped], 0) + 1))
     model = (tuple(vocabulary), classes, transitions / np.log(10), emission)
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -206,10 +230,8 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
                 found = place >= 0
                 word_log = np.where(found, logs[place], 0.0) if len(logs) else np.zeros(len(place))
                 by_word = np.append(0, np.cumsum(word_log))[words.first]
-                grouped = (entries >= FREQUENT) & (entries < _END)
-                within = np.where(grouped, _with_ends(word_log, words.first, 0), 0.0)
                 state = classes[entries]
-                token_log = transitions[np.append(classes[_END], state[:-1]), state] + emission[entries] + within
+                token_log = transitions[np.append(classes[vocabulary.end], state[:-1]), state] + emission[entries]
                 rare = np.append(0, np.cumsum(~found))[words.first]
                 rows = len(part.bounds) - 1
                 yield pa.RecordBatch.from_arrays(

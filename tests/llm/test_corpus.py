@@ -203,6 +203,16 @@ def test_text_scores_beat_single_words(spark, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_text_scores_learn_the_classes_of_many_words(spark):
+    # Two made-up tongues of 4,000 words each, whose endings are the same.
+    rng = random.Random(7)
+    tongues = [[f"{start}{i}end" for i in range(4_000)] for start in "ab"]
+    rows = [(i, " ".join(rng.choices(tongues[i % 2], k=100))) for i in range(3_000)]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 != 0).where("not learned")
+    gain = found.agg(F.sum(F.col("score") - F.col("unigram_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.2  # it is log10(2) = 0.3 if the tongue of every word is known
+
+
 def test_packing_holds_every_id_once(documents, empty):
     from tokenizers import Tokenizer
 
