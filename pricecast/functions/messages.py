@@ -59,9 +59,11 @@ def decode_forecasts(df: DataFrame, text_col: str = "text") -> DataFrame:
     ``text_col`` holds the message text.  When it is a JSON string, its
     content is parsed again.  The result must be a JSON object; otherwise the
     three fields are NULL and ``corrupt`` keeps the text.  Keys match exactly;
-    missing keys, JSON null and values of another type give NULL.  A NULL
-    text gives NULL fields and a NULL ``corrupt``.
+    missing keys, JSON null and values of another type give NULL.  Of a key
+    that repeats, the last value counts; Spark's setting for this holds for the
+    whole session from then on.  A NULL text gives NULL fields and a NULL ``corrupt``.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     outer = "__msg_outer"
     record = "__msg_record"
     parsed = df.withColumn(outer, _whole_json(f"`{text_col}`"))

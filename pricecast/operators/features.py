@@ -119,11 +119,11 @@ def random_split_flag(rows: DataFrame, train: float = 0.8, seed: int = 42) -> Da
     return rows.withColumn("is_train", F.rand(seed) < F.lit(train))
 
 
-def model_table(obs: DataFrame, exact: bool = True, seasons: bool = False, k: float = 1.5, rel_error: float = 0.05) -> DataFrame:
+def model_table(obs: DataFrame, exact: bool = True, seasons: bool = False, k: float = 1.5, rel_error: float = 0.05, keep: tuple[str, ...] = ()) -> DataFrame:
     """The full model table: cleaned rows with features, indicator and split.
 
     Columns: row_index, obs_date, year, month, price, category, the sales
-    columns, indicator, is_train (and the season flags on request).
+    columns, indicator, is_train (and the season flags and the columns in ``keep`` on request).
     """
     labelled = with_label_and_category(obs)
     fences = compute_fences(labelled, "price", k=k, exact=exact, rel_error=rel_error)
@@ -134,7 +134,7 @@ def model_table(obs: DataFrame, exact: bool = True, seasons: bool = False, k: fl
     cols = ["row_index", "obs_date", "year", "month", "price", "category"] + SALES_COLUMNS + ["indicator"]
     if seasons:
         cols += SEASON_COLUMNS
-    return with_split(rows.select(*cols))
+    return with_split(rows.select(*cols, *keep))
 
 
 def standardize(df: DataFrame, cols: list[str], out: str = "scaled") -> DataFrame:

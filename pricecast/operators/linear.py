@@ -163,6 +163,18 @@ def fit_groups(rows: DataFrame, group_cols: list[str], features: list[str], labe
     return solve_least_squares(moments, group_cols, len(features))
 
 
+def without_feature(moments: DataFrame, left_out: int, n_features: int, keep: list[str]) -> DataFrame:
+    """Moments of the same rows without the feature at place ``left_out``; ``keep`` names other columns to keep.
+
+    Co-moments of the other features do not depend on it, so the data is not read again.
+    """
+    rest = [i for i in range(n_features + 1) if i != left_out]
+    cols = [F.col(f"a_{old}").alias(f"a_{new}") for new, old in enumerate(rest)]
+    cols += [F.col(f"{end}_{old}").alias(f"{end}_{new}") for end in ("lo", "hi") for new, old in enumerate(rest[:-1])]
+    cols += [F.col(f"v_{rest[j]}_{rest[k]}").alias(f"v_{j}_{k}") for j, k in _pairs(len(rest))]
+    return moments.select(*keep, "n", *cols)
+
+
 def prediction(features: list[str], intercept: str = "intercept", coef: str = "coef"):
     """Column ``intercept + sum(coef[j] * feature_j)`` in raw units."""
     total = F.col(intercept)

@@ -32,8 +32,8 @@ def step_pairs(rows: DataFrame, drop_last: int | None = None) -> DataFrame:
     return paired_steps(pairs)
 
 
-def linear_step_fits(rows: DataFrame, features: list[str], expanding: bool = False, drop_last: int | None = None) -> DataFrame:
-    """One least-squares fit per step: ``step, year, month, next_year, next_month, n, intercept, coef``.
+def step_moments(rows: DataFrame, features: list[str], expanding: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Moments of each step's train rows, and all month pairs.
 
     The train rows are read once, into one moment row per month that is
     checkpointed to the shared folder; the month pairs, the expanding sums
@@ -45,6 +45,12 @@ def linear_step_fits(rows: DataFrame, features: list[str], expanding: bool = Fal
     stepped = moments.join(F.broadcast(all_pairs), ["year", "month"])
     if expanding:
         stepped = cumulative_moments(stepped, "step", len(features))
+    return stepped, all_pairs
+
+
+def linear_step_fits(rows: DataFrame, features: list[str], expanding: bool = False, drop_last: int | None = None) -> DataFrame:
+    """One least-squares fit per step: ``step, year, month, next_year, next_month, n, intercept, coef``."""
+    stepped, all_pairs = step_moments(rows, features, expanding)
     fits = solve_least_squares(stepped.drop("year", "month", "next_year", "next_month"), ["step"], len(features))
     pairs = all_pairs if drop_last is None else training_horizon(all_pairs, drop_last)
     return paired_steps(pairs).join(F.broadcast(fits), "step")

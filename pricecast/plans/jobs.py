@@ -11,23 +11,25 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.calendar import with_calendar_parts, with_season_flags
-from pricecast.functions.columns import is_number
+from pricecast.functions.columns import CATEGORY_TRIM_CHARS, is_number
 from pricecast.functions.messages import decode_forecasts, double_encoded, message_text, plain_forecast_json
 from pricecast.operators import features as feat
 from pricecast.operators import outliers, periods, profiling, projections
+from pricecast.operators.drift import drift_by_file
 from pricecast.operators.linear import fit_groups
 from pricecast.operators.metrics import metric_report, regression_metrics
+from pricecast.operators.price_model import price_model
 from pricecast.operators.trees import BOOSTED_DEPTH, BOOSTED_ROUNDS, boosted, fit_per_month
-from pricecast.plans import backtest
+from pricecast.plans import ablation, backtest, boosting, forecast_value
 from pricecast.plans.comparison import compare_models
 from pricecast.plans.publish import forecast_messages, publish
 from pricecast.schema import MODEL_FEATURES, NUMERIC_FEATURES, SALES_COLUMNS, SEASON_COLUMNS
-from pricecast.sources.csv_lines import load_deliveries
+from pricecast.sources.csv_lines import load_deliveries, parse_lines
 from pricecast.sources.tables import (
     new_run_dir,
     read_csv_lines,
@@ -37,9 +39,15 @@ from pricecast.sources.tables import (
     table_path,
 )
 from pricecast.streaming import forecasts as streams
+from pricecast.streaming.accuracy import read_accuracy, run_accuracy
+from pricecast.streaming.deliveries import delivery_stream, read_scored, run_scoring
+from pricecast.streaming.settlement import follow_forecasts, follow_prices, settled_forecasts
 
 log = logging.getLogger(__name__)
 
+#: The series table that consumers of the forecast topic append to.
+SERIES_SCHEMA = "msg_offset bigint, obs_date date, avg_actual double, avg_prediction double, corrupt string"
+
 # ---------------------------------------------------------------- inputs
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,6 +449,28 @@ def rmse_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_metrics(scored, ["step", "category"]).select("step", "category", "n", "rmse")
 
 
+def naive_forecast_comparison(spark: SparkSession, data_dir: str, kind: str | Estimator = "linear") -> DataFrame:
+    """Error of a model kind per backtest step beside those of last month's and last year's mean price."""
+    return forecast_value.naive_forecast_comparison(model_rows(spark, data_dir), kind, new_run_dir(spark, "naive-forecasts"))
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range around each linear forecast that held 80% of the prices before, and how many it holds now."""
+    return forecast_value.forecast_ranges(backtest.score_linear(model_rows(spark, data_dir)), new_run_dir(spark, "forecast-ranges"))
+
+
+def market_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of a least-squares model for each market on the last twelve months, beside the shared one's."""
+    obs = observations(spark, data_dir)
+    rows = feat.model_table(obs.withColumn("market", F.nullif(F.btrim("region", F.lit(CATEGORY_TRIM_CHARS)), F.lit(""))), keep=("market",))
+    return forecast_value.market_models(rows)
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the expanding linear backtest with all inputs and without each of them."""
+    return ablation.feature_ablation(model_rows(spark, data_dir))
+
+
 # ---------------------------------------------------------------- tree models
 
 def _tree_walk_forward(spark: SparkSession, data_dir: str, kind: str | Estimator, expanding: bool) -> DataFrame:
@@ -505,6 +535,17 @@ def fit_chosen_model(spark: SparkSession, data_dir: str, kind: str = "boosted")
     return model.transform(rows.where(~F.col("is_train"))).select("row_index", "price", "prediction")
 
 
+def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of six sizes of the boosted trees on the last twelve months; the best one is fitted again and saved."""
+    errors, _ = boosting.tune_boosted_trees(model_rows(spark, data_dir), new_run_dir(spark, "tune-boosted"))
+    return errors
+
+
+def forecast_next_month(spark: SparkSession, data_dir: str, regressor: Estimator | None = None) -> DataFrame:
+    """Forecast of each category's mean price for the month after the last observed one."""
+    return boosting.forecast_next_month(model_rows(spark, data_dir), new_run_dir(spark, "next-month"), regressor)
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, forest and boosted models fitted on the first month and scored on the second."""
     lab = feat.with_label_and_category(observations(spark, data_dir))
@@ -611,8 +652,7 @@ def stream_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "series")
     stream = streams.decoded(streams.message_stream(spark, table_path(data_dir, "forecast_messages")))
     streams.run_append(stream, f"{run_dir}/sink", f"{run_dir}/checkpoint")
-    schema = "msg_offset bigint, obs_date date, avg_actual double, avg_prediction double, corrupt string"
-    return streams.read_sink(spark, f"{run_dir}/sink", schema)
+    return streams.read_sink(spark, f"{run_dir}/sink", SERIES_SCHEMA)
 
 
 def forecast_series_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -621,11 +661,22 @@ def forecast_series_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_consumer(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
-    """The consumer end to end: keep the first 16 messages of the stream, and decode those."""
+    """The consumer end to end: decode the first 16 messages of the stream and append them to the series table."""
     run_dir = new_run_dir(spark, "consumer")
     stream = streams.message_stream(spark, table_path(data_dir, "forecast_messages"))
-    streams.run_first_n(stream, n, f"{run_dir}/sink", f"{run_dir}/checkpoint")
-    return streams.decoded(streams.read_sink(spark, f"{run_dir}/sink", "msg_offset bigint, value binary"))
+    streams.run_first_n(stream, n, f"{run_dir}/sink", f"{run_dir}/checkpoint", decode=streams.decoded)
+    return streams.read_sink(spark, f"{run_dir}/sink", SERIES_SCHEMA).drop("batch")
+
+
+def stream_forecast_accuracy(spark: SparkSession, data_dir: str, source: str | None = None, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Error of the published forecasts per forecast month, after following the topic from its start.
+
+    ``source`` may name a Kafka topic (with ``fmt="kafka"``) or another folder of messages.
+    """
+    run_dir = new_run_dir(spark, "accuracy")
+    messages = streams.message_stream(spark, source or table_path(data_dir, "forecast_messages"), fmt=fmt, options=options)
+    run_accuracy(messages, f"{run_dir}/accuracy", f"{run_dir}/checkpoint")
+    return read_accuracy(spark, f"{run_dir}/accuracy")
 
 
 # ---------------------------------------------------------------- CSV deliveries
@@ -636,3 +687,31 @@ def read_observation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_csv_lines(spark, table_path(data_dir, "obs_csv_lines"))
     valid, _ = load_deliveries(lines, f"{run_dir}/deliveries")
     return valid
+
+
+def score_deliveries(spark: SparkSession, data_dir: str, regressor: Transformer | None = None) -> DataFrame:
+    """Score delivered lines as they arrive with a model trained once on the observation history.
+
+    ``regressor`` is any fitted model on the tree features; without one, least squares are fitted.  The
+    model is saved and loaded again, so the stream can go on with it after a restart.
+    """
+    run_dir = new_run_dir(spark, "score-deliveries")
+    price_model(model_rows(spark, data_dir), regressor).write().save(f"{run_dir}/model")
+    model = PipelineModel.load(f"{run_dir}/model")
+    run_scoring(delivery_stream(spark, table_path(data_dir, "obs_csv_lines")), model, f"{run_dir}/scored", f"{run_dir}/checkpoint")
+    return read_scored(spark, f"{run_dir}/scored")
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivered file's prices and sales stray from the observation history."""
+    lines = parse_lines(read_csv_lines(spark, table_path(data_dir, "obs_csv_lines"))).where("reason is null")
+    return drift_by_file(lines, observations(spark, data_dir), ["average_price", *SALES_COLUMNS])
+
+
+def settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published forecasts against the prices delivered later, with the dates that are still open."""
+    run_dir = new_run_dir(spark, "settle-forecasts")
+    fences = outliers.compute_fences(observations(spark, data_dir), "average_price")
+    follow_forecasts(streams.message_stream(spark, table_path(data_dir, "forecast_messages")), f"{run_dir}/table", f"{run_dir}/forecasts-checkpoint")
+    follow_prices(delivery_stream(spark, table_path(data_dir, "obs_csv_lines")), fences, f"{run_dir}/table", f"{run_dir}/prices-checkpoint")
+    return settled_forecasts(spark, f"{run_dir}/table")

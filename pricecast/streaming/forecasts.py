@@ -9,6 +9,7 @@ last committed offset: nothing is written twice and nothing is skipped.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,7 @@ def run_first_n(
     order_col: str = "msg_offset",
     available_now: bool = True,
     poll_seconds: float = 1.0,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Keep the first ``n`` messages of the stream, in ``order_col`` order.
 
@@ -116,6 +118,7 @@ def run_first_n(
     ``batch=<id>`` (overwritten if the batch is replayed after a failure),
     and the room left is what earlier batches have not used.  The top-k per
     batch is a distributed sort-limit; no batch is pulled to the driver.
+    ``decode`` turns the kept messages into the rows to write, one for each.
     The query stops once ``n`` messages are kept.
     """
     spark = stream.sparkSession
@@ -127,7 +130,8 @@ def run_first_n(
             full.set()
             return
         top = batch.orderBy(order_col).limit(room)
-        top.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        rows = decode(top) if decode else top
+        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
         if _kept_before(spark, sink, batch_id + 1) >= n:
             full.set()
 
