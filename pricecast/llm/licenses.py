@@ -1,10 +1,10 @@
 """License statements in texts, found by conditional compression.
 
 A text that repeats the wording of a license gets much smaller once the compressor has read that
-license.  Stretches of lines that speak of rights are compressed with each template as a raw zstandard
-dictionary, and the templates are ranked by the bytes they save.  The first one whose wording the
-stretch really has, word by word, is the finding.  Its words are taken out and the rest is looked at
-again, so a stretch can hold several licenses.  SPDX tags name their licenses themselves.
+license.  Stretches of lines that speak of rights are cut into overlapping blocks.  Each is compressed with each
+template as a raw zstandard dictionary, and the templates are ranked by the bytes they save.  The first one whose
+wording the block really has, word by word, is the finding.  Its words are taken out and the rest is looked at
+again, so a block can hold several licenses.  SPDX tags name their licenses themselves.
 """
 
 from __future__ import annotations
@@ -136,6 +136,8 @@ CUES = r"(?i)licen[sc]|copyright|\brights\b|permission|warrant|redistribut|publi
 GAP = 4
 #: Most words, for each in the template, that may be missing, and that may stand between its own.
 MISSING, ADDED = 0.05, 0.1
+#: Words of a block, for each in the longest template; half of them overlap with the next block.
+BLOCK = 3
 
 _CUE = re.compile(CUES)
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
@@ -193,18 +195,66 @@ def wording(template: list[str], words: list[str]) -> tuple[int, int, list[str],
     return start, stop, missing, added
 
 
+def located(template: list[str], words: list[str], before: int) -> tuple[int, int, list[str], list[str]] | None:
+    """As ``wording``, for the first place that begins before word ``before``.
+
+    The words are looked at in windows of little more than twice the template, so that a statement is not paired
+    with words of another one further on.
+    """
+    size = len(template)
+    for at in range(0, min(before, len(words)), size):
+        window = words[at : at + 2 * size + int(ADDED * size) + 1]
+        there = set(window)
+        if sum(word not in there for word in template) <= MISSING * size:
+            match = wording(template, window)
+            if match and at + match[0] < before:
+                return at + match[0], at + match[1], match[2], match[3]
+    return None
+
+
 def _tags(stretch: str) -> tuple[list[str], str]:
     """Licenses that SPDX tags name, exceptions left out, and the text without the tags."""
     names = [name for tag in _TAG.findall(stretch) for exception, name in _TAGGED.findall(tag) if not exception and name not in ("AND", "OR")]
     return names, _TAG.sub(" ", stretch)
 
 
+def statements(words: list[str], plain, known: list[tuple]) -> Iterator[tuple[str, int, list[str], list[str]]]:
+    """License, bytes saved, missing and added words of all statements, block by block.
+
+    ``known`` has name, words and compressor of the templates; ``plain`` compresses without any.  A statement is found in
+    the block where it begins before the overlap, which is long enough to hold its end.
+    """
+    longest = max(len(template) for _, template, _ in known)
+    size, at = BLOCK * longest, 0
+    block: list[str] = []
+    while at < len(words):
+        at, block = at + size - len(block), block + words[at : at + size - len(block)]
+        before = len(block) - size // 2 if at < len(words) else len(block)
+        while before > 0:
+            there = set(block)
+            likely = [i for i, (_, x, _) in enumerate(known) if sum(word not in there for word in x) <= MISSING * len(x)]
+            if not likely:
+                break
+            text = " ".join(block).encode()
+            bare = len(plain.compress(text))
+            for saved, place in sorted(((bare - len(known[i][2].compress(text)), -i) for i in likely), reverse=True):
+                name, template, _ = known[-place]
+                if match := located(template, block, before):
+                    yield name, max(saved, 0), match[2], match[3]
+                    before -= min(match[1], before) - match[0]
+                    del block[match[0] : match[1]]
+                    break
+            else:
+                break
+        block = block[before:]
+
+
 def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """License statements: doc_id, license, line, bytes_saved, missing and added (words).
 
     Takes doc_id and text.  Gives a row for each statement, so none for texts without one, NULL texts
     included.  ``line`` is the first line, from 1 on, of the stretch that holds it; ``bytes_saved`` is by
-    how much the template shrinks that stretch, for a license in an SPDX tag the length of its name.  Equal findings of repeated rows are all returned.
+    how much the template shrinks the block around it, which can be nothing in a block full of licenses, for a license in an SPDX tag the length of its name.  Equal findings of repeated rows are all returned.
     """
     names = ["doc_id", "license", "line", "bytes_saved", "missing", "added"]
 
@@ -223,23 +273,7 @@ def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
                 for line, stretch in _stretches(text):
                     tagged, stretch = _tags(stretch)
                     found += [(row, name, line, len(name), [], []) for name in tagged]
-                    words = _WORD.findall(stretch.lower())
-                    while words:
-                        there = set(words)
-                        likely = [i for i, (_, x, _) in enumerate(known) if sum(word not in there for word in x) <= MISSING * len(x)]
-                        if not likely:
-                            break
-                        block = " ".join(words).encode()
-                        size = len(plain.compress(block))
-                        ranked = sorted(((size - len(known[i][2].compress(block)), -i) for i in likely), reverse=True)
-                        for saved, place in ranked:
-                            name, template, _ = known[-place]
-                            if saved > 0 and (match := wording(template, words)):
-                                found.append((row, name, line, saved, match[2], match[3]))
-                                del words[match[0] : match[1]]
-                                break
-                        else:
-                            break
+                    found += [(row, name, line, *rest) for name, *rest in statements(_WORD.findall(stretch.lower()), plain, known)]
             columns = list(zip(*found, strict=True)) or [[]] * len(names)
             kinds = (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()))
             ids = batch.column(0).take(pa.array(columns[0], pa.int64()))

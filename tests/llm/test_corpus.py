@@ -264,6 +264,24 @@ def test_rules_find_marked_texts(spark, documents, empty):
     assert learn_rules({"x": np.zeros(0)}, np.zeros(0, bool)) == []
 
 
+@pytest.mark.parametrize("entries", [1, 100, 400, 800])
+def test_every_entry_of_a_notices_file_is_found(spark, entries):
+    lines = [f"part{i}: {'Released under the MIT License.' if i % 3 else 'Licensed under the Apache License, Version 2.0.'}" for i in range(entries)]
+    found = Counter(r["license"] for r in find_licenses(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect())
+    assert found == Counter("MIT" if i % 3 else "Apache-2.0" for i in range(entries))
+
+
+def test_statements_after_many_lines_about_rights(spark):
+    rng = random.Random(8)
+    words = "copyright holder names list of parts used rights notes file see also page".split()
+    rows = []
+    for number, lines in enumerate((0, 3, 10, 50, 300, 1_000, 3_000)):
+        about = ["copyright " + " ".join(rng.choices(words, k=9)) for _ in range(lines)]
+        rows.append((number, "\n".join([*about, "Released under the MIT License.", *about[:40], "Licensed under the GNU Lesser General Public License, version 3."])))
+    found = sorted((r["doc_id"], r["license"]) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(number, name) for number in range(len(rows)) for name in ("LGPL-3.0", "MIT")]
+
+
 def test_license_wording(spark, empty):
     rows = [(1, "Text.\nLicensed under the Apache License,\nVersion 2.0.\nMore"), (2, "Licensed under the Apache License, Version 1.1."), (3, None), (4, "All rights\nreserved. Released under the MIT license")]
     found = sorted((r["doc_id"], r["license"]) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
