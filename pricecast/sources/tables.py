@@ -63,6 +63,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/pricecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs.
+
+    It does so once their plans are collected as garbage in the driver, which may take until long after
+    the disks are full.
+    """
+    spark._jvm.System.gc()
+
+
 def stage(df: DataFrame, path: str, cluster_by: list[str] | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and read it back.
 
@@ -79,6 +88,7 @@ def stage(df: DataFrame, path: str, cluster_by: list[str] | None = None, partiti
     if cluster_by:
         df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    release_shuffles(df.sparkSession)
     return df.sparkSession.read.parquet(path)
 
 
