@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.words import WHITE_SPACE, Texts, Words, split_words, text_slices
-from pricecast.sources.tables import new_run_dir, stage
+from pricecast.sources.tables import new_run_dir, release_shuffles, stage
 
 SEEN, ENDINGS = 5, 1024
 CLASSES, ROUNDS = 64, 12
@@ -175,6 +175,7 @@ def exchange_clusters(pairs: DataFrame, size: np.ndarray) -> tuple[np.ndarray, n
         wanted = classes.copy()
         wanted[entries] = found
         shared.unpersist()
+        release_shuffles(pairs.sparkSession)
         moves = (wanted != classes) & (random.random(len(size)) < 0.5)
         if not moves.any():
             break
