@@ -21,11 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.words import WHITE_SPACE, Texts, Words, split_words, text_slices
+from pricecast.llm.words import WHITE_SPACE, Texts, Words, mix, split_words, text_slices
 from pricecast.sources.tables import new_run_dir, release_shuffles, stage
 
 SEEN, ENDINGS = 5, 1024
 CLASSES, ROUNDS = 64, 12
+#: Neighbours of an entry that one row holds at most on average.
+NEIGHBOURS = 2048
 #: Added to every count, and to that of one unseen word.
 UNSEEN = 0.1
 
@@ -112,7 +114,7 @@ def _class_pairs(pairs: DataFrame, shared: Broadcast) -> np.ndarray:
         total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
             before, after, n = (column.to_numpy() for column in batch.columns)
-            np.add.at(total, shared.value[before].astype(np.int64) * CLASSES + shared.value[after], n)
+            total += np.bincount(shared.value[before].astype(np.int64) * CLASSES + shared.value[after], n, len(total)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
 
     table = pairs.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -121,34 +123,53 @@ def _class_pairs(pairs: DataFrame, shared: Broadcast) -> np.ndarray:
     return total.reshape(CLASSES, CLASSES)
 
 
-def _wanted(pairs: DataFrame, shared: Broadcast, transitions: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entries, and the class of each that makes the transitions into and out of it likeliest."""
+def _neighbours(pairs: DataFrame, size: np.ndarray) -> DataFrame:
+    """Rows (entry, parts, cells, counts): what stands after and before each entry, and how often.
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A cell is twice the neighbour, and one more if it stands before.  An entry with very many tokens has several rows, ``parts`` in number.
+    """
+    parts = np.maximum(size // NEIGHBOURS + 1, 1).astype(np.int64)
+    shared = pairs.sparkSession.sparkContext.broadcast(parts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before, after, n = (column.to_numpy() for column in batch.columns)
-            cells = np.concatenate([before * 2 * CLASSES + shared.value[after], (after * 2 + 1) * CLASSES + shared.value[before]])
-            found, place = np.unique(cells, return_inverse=True)
-            total = np.bincount(place, np.concatenate([n, n]), len(found)).astype(np.int64)
-            columns = [found // (2 * CLASSES), (found % (2 * CLASSES)).astype(np.int32), total]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["entry", "cell", "n"])
+            entry, cell = np.concatenate([before, after]), np.concatenate([after * 2, before * 2 + 1])
+            part = (mix(cell.astype(np.uint64) + np.uint64(1)) % shared.value[entry].astype(np.uint64)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (entry, shared.value[entry], part, cell, np.concatenate([n, n]))], ["entry", "parts", "part", "cell", "n"])
+
+    listed = pairs.mapInArrow(run, "entry long, parts long, part long, cell long, n long").groupBy("entry", "parts", "part")
+    return listed.agg(F.collect_list(F.struct("cell", "n")).alias("found")).select("entry", "parts", F.col("found.cell").alias("cells"), F.col("found.n").alias("counts"))
+
+
+def _wanted(neighbours: DataFrame, shared: Broadcast, transitions: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries, and the class of each that makes the transitions into and out of it likeliest.
+
+    The gain of a class is a sum over an entry's neighbours, so only entries with several rows need a shuffle.
+    """
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            cells, counts = batch.column(1), batch.column(2)
+            cells, counts = batch.column(2), batch.column(3)
             row = np.repeat(np.arange(len(batch)), cells.value_lengths().to_numpy())
-            total = np.zeros((len(batch), 2 * CLASSES))
-            total[row, cells.flatten().to_numpy()] = counts.flatten().to_numpy()
+            cell = cells.flatten().to_numpy()
+            column = shared.value[cell >> 1].astype(np.int64) + CLASSES * (cell & 1)
+            total = np.bincount(row * 2 * CLASSES + column, counts.flatten().to_numpy(), len(batch) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
             after, before = total[:, :CLASSES], total[:, CLASSES:]
             gain = after @ transitions.T + before @ transitions - after.sum(axis=1)[:, None] * members
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain.argmax(axis=1).astype(np.int32))], ["entry", "class"])
+            # Rows of entries with several rows pass on their gains, the others what follows from them.
+            several = bool(batch.column(1)[0].as_py() > 1)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(gain.ravel()), CLASSES).cast(pa.list_(pa.float64())) if several else pa.nulls(len(batch), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain.argmax(axis=1).astype(np.int32)), lists], ["entry", "class", "gains"])
 
-    summed = pairs.mapInArrow(contexts, "entry long, cell int, n long").groupBy("entry", "cell").agg(F.sum("n").alias("n"))
-    lists = summed.groupBy("entry").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).select("entry", "cells.cell", "cells.n")
-    table = lists.mapInArrow(gains, "entry long, class int").toArrow()
-    return table["entry"].to_numpy(), table["class"].to_numpy()
+    schema = "entry long, class int, gains array<double>"
+    single = neighbours.where("parts = 1").mapInArrow(gains, schema).select("entry", "class").toArrow()
+    sums = F.array(*[F.sum(F.col("gains")[place]) for place in range(CLASSES)])
+    split = neighbours.where("parts > 1").mapInArrow(gains, schema).groupBy("entry").agg(sums.alias("gains"))
+    split = split.select("entry", (F.array_position("gains", F.array_max("gains")) - 1).cast("int").alias("class")).toArrow()
+    return tuple(np.concatenate([table[name].to_numpy() for table in (single, split)]) for name in ("entry", "class"))
 
 
 def exchange_clusters(pairs: DataFrame, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +179,7 @@ def exchange_clusters(pairs: DataFrame, size: np.ndarray) -> tuple[np.ndarray, n
     movers move at a time, so that two of them do not pass each other for ever.  The likeliest
     assignment of all rounds is returned.
     """
+    neighbours = stage(_neighbours(pairs, size), new_run_dir(pairs.sparkSession, "neighbours"))
     random = np.random.default_rng(0)
     classes = random.integers(0, CLASSES, len(size)).astype(np.uint8)
     best, best_value = None, -np.inf
@@ -171,7 +193,7 @@ def exchange_clusters(pairs: DataFrame, size: np.ndarray) -> tuple[np.ndarray, n
         value = (counts * transitions).sum() - (in_class * members).sum()
         if value > best_value:
             best, best_value = (classes, transitions), value
-        entries, found = _wanted(pairs, shared, transitions, members)
+        entries, found = _wanted(neighbours, shared, transitions, members)
         wanted = classes.copy()
         wanted[entries] = found
         shared.unpersist()

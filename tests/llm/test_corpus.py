@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricecast.llm import components, repeated_passages
+from pricecast.llm import class_model, components, repeated_passages
 from pricecast.llm.buckets import bucket_groups
 from pricecast.llm.class_model import score_texts
 from pricecast.llm.components import connected_components
@@ -161,6 +161,34 @@ def test_contamination_equals_search_for_each_window(spark, documents, empty):
     assert {r["n_hit"] for r in contamination(documents, benchmark.limit(0)).collect()} == {0}
 
 
+def test_word_counts_behind_text_scores(spark):
+    rng = random.Random(12)
+    vocabulary = [f"W{i}" if i % 3 else f"é{i}" for i in range(300)]
+    rows = [(i, " ".join(rng.choices(vocabulary, range(300, 0, -1), k=rng.choice([0, 1, 30, 200])))) for i in range(150)]
+    rows += [(150, None), (151, "\n\t "), (153, "unseen W1 w1"), (153, "unseen W1 w1"), (154, "long " * 50_000)]
+    learned = {i for i in range(200) if i % 9}
+    found = score_texts(spark.createDataFrame([(*row, "a", 1) for row in rows], "doc_id long, text string, word string, n int"), F.col("doc_id") % 9 != 0).collect()
+    tokens = {doc_id: [*(re.sub("[A-Z]+", lambda x: x[0].lower(), word) for word in _words(text)), None] for doc_id, text in rows}
+    counts = Counter(token for doc_id, text in rows if doc_id in learned for token in tokens[doc_id])
+    total = sum(counts.values())
+    assert sorted(row["doc_id"] for row in found) == sorted(doc_id for doc_id, _ in rows)
+    for row in found:
+        given = tokens[row["doc_id"]]
+        assert (row["learned"], row["n_tokens"], row["n_known"], row["train_tokens"]) == (row["doc_id"] in learned, len(given), sum(x in counts for x in given), total)
+        assert np.isclose(row["unigram_score"], sum(np.log10((counts[x] + 0.1) / (total + 0.1 * (len(counts) + 1))) for x in given))
+
+
+def test_frequent_words_with_several_rows_of_neighbours(spark, monkeypatch):
+    rng = random.Random(2)
+    pairs = Counter((rng.randrange(40), rng.randrange(40)) for _ in range(3_000))
+    table = spark.createDataFrame([(*pair, n) for pair, n in pairs.items()], "before long, after long, n long")
+    size = np.array([sum(n for (before, _), n in pairs.items() if before == entry) for entry in range(40)], float)
+    one_row = class_model.exchange_clusters(table, size)
+    monkeypatch.setattr(class_model, "NEIGHBOURS", 10)
+    several = class_model.exchange_clusters(table, size)
+    assert (one_row[0] == several[0]).all() and np.allclose(one_row[1], several[1])
+
+
 def test_similar_lines_leave_one(spark, empty):
     long = [f"word{i}" for i in range(60)]
     rows = [(3, "the quick brown fox jumps over\nshort one\nwords of its own in here"), (1, "The quick, brown fox jumps over!\nshort one"), (2, None), (4, "")]
