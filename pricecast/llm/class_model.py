@@ -107,17 +107,19 @@ def _entries(texts: Texts, words: Words, vocabulary: Vocabulary) -> tuple[np.nda
     return _with_ends(entry, words.first, vocabulary.end), place
 
 
-def _class_pairs(pairs: DataFrame, shared: Broadcast) -> np.ndarray:
+def _class_pairs(neighbours: DataFrame, shared: Broadcast) -> np.ndarray:
     """How often each class follows each class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            before, after, n = (column.to_numpy() for column in batch.columns)
-            total += np.bincount(shared.value[before].astype(np.int64) * CLASSES + shared.value[after], n, len(total)).astype(np.int64)
+            cell, n = (column.flatten().to_numpy() for column in batch.columns[1:])
+            before = np.repeat(shared.value[batch.column(0).to_numpy()], batch.column(1).value_lengths().to_numpy())
+            follows = cell & 1 == 0  # each pair is listed with both of its entries
+            total += np.bincount((before.astype(np.int64) * CLASSES + shared.value[cell >> 1])[follows], n[follows], len(total)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "n"])
 
-    table = pairs.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = neighbours.select("entry", "cells", "counts").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(CLASSES * CLASSES)
     total[table["cell"].to_numpy()] = table["n"].to_numpy()
     return total.reshape(CLASSES, CLASSES)
@@ -185,7 +187,7 @@ def exchange_clusters(pairs: DataFrame, size: np.ndarray) -> tuple[np.ndarray, n
     best, best_value = None, -np.inf
     for _ in range(ROUNDS):
         shared = pairs.sparkSession.sparkContext.broadcast(classes)
-        counts = _class_pairs(pairs, shared)
+        counts = _class_pairs(neighbours, shared)
         overall = (counts.sum(axis=0) + 1) / (counts.sum() + CLASSES)
         transitions = np.log((counts + overall) / (counts.sum(axis=1, keepdims=True) + 1))
         in_class = np.bincount(classes, size, CLASSES)
