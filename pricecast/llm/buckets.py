@@ -30,8 +30,11 @@ def bucket_groups(members: DataFrame, traits: DataFrame, near: str, verify: Call
     ``near`` is a cheap condition on ``traits_a`` and ``traits_b`` that links fulfil; ``verify`` adds ``linked`` to pairs (a, b).
     Nodes that nothing is linked with and the smallest ones give no row.  Intermediate tables go to ``folder``.
     """
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    members = stage(members.join(buckets.where("members > 1"), "bucket").join(traits, "node"), f"{folder}/members")
+    # Most buckets have one member.  They go before anything but their keys is shuffled.
+    buckets = stage(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), f"{folder}/buckets")
+    members = stage(members.join(buckets, "bucket"), f"{folder}/shared")
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
+    members = stage(members.join(leaders, "bucket").join(traits, "node"), f"{folder}/members")
     leaders = members.where("node = leader").select("bucket", F.col("node").alias("a"), F.col("traits").alias("traits_a"))
     others = members.where("node != leader").select("bucket", F.col("node").alias("b"), F.col("traits").alias("traits_b"))
     first = leaders.join(others, "bucket").where(near).select("a", "b").distinct()
