@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.schema import CSV_LINE_SCHEMA, MESSAGE_SCHEMA, OBSERVATION_SCHEMA
 
+#: Folders that ``new_run_dir`` has named in this process.
+_run_dirs: set[str] = set()
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``data_dir``."""
@@ -60,7 +63,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of job ``name``."""
-    return f"{shared_dir(spark)}/pricecast/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_dir(spark)}/pricecast/{name}-{uuid.uuid4().hex[:12]}"
+    _run_dirs.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that this process staged in a folder from ``new_run_dir``, once nothing reads it any more."""
+    if os.path.dirname(path) not in _run_dirs:
+        raise ValueError(f"{path} is not in a folder of this run")
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def release_shuffles(spark: SparkSession) -> None:
