@@ -23,23 +23,31 @@ SHARE = 8
 ROUNDS = ((0, 1), (1, 8), (8, None))
 
 
-def bucket_groups(members: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+def shared_buckets(members: DataFrame, folder: str) -> DataFrame:
+    """Rows (bucket, node, members) of the buckets with two members or more, staged in ``folder``.
+
+    Most buckets have one member.  They go before anything but their keys is shuffled.
+    """
+    sizes = stage(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), f"{folder}/buckets")
+    return stage(members.join(sizes, "bucket"), f"{folder}/shared")
+
+
+def bucket_groups(shared: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
     """Rows (node, component): the smallest node that links within buckets connect a node with.
 
-    ``members`` has bucket and node (both long), ``traits`` has node and traits (a struct) for each.
+    ``shared`` comes from ``shared_buckets``, ``traits`` has node and traits (a struct) for each.
     ``near`` is a cheap condition on ``traits_a`` and ``traits_b`` that links fulfil; ``verify`` adds ``linked`` to pairs (a, b).
     Nodes that nothing is linked with and the smallest ones give no row.  Intermediate tables go to ``folder``.
     """
-    # Most buckets have one member.  They go before anything but their keys is shuffled.
-    buckets = stage(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), f"{folder}/buckets")
-    members = stage(members.join(buckets, "bucket"), f"{folder}/shared")
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    members = stage(members.join(leaders, "bucket").join(traits, "node"), f"{folder}/members")
+    leaders = shared.groupBy("bucket").agg(F.min("node").alias("leader"))
+    members = stage(shared.join(leaders, "bucket").join(traits, "node"), f"{folder}/members")
     leaders = members.where("node = leader").select("bucket", F.col("node").alias("a"), F.col("traits").alias("traits_a"))
     others = members.where("node != leader").select("bucket", F.col("node").alias("b"), F.col("traits").alias("traits_b"))
-    first = leaders.join(others, "bucket").where(near).select("a", "b").distinct()
+    first = stage(leaders.join(others, "bucket").where(near).select("a", "b").distinct(), f"{folder}/pairs-0")
     tested = stage(verify(first), f"{folder}/links-0")
     groups = connected_components(tested.where("linked").select("a", "b"))
+    # Leaders have met all others of their buckets by now.
+    members = members.where("members > 2 and node != leader").drop("leader")
     largest = members.agg(F.max("members")).first()[0] or 0
     for turn, (low, high) in enumerate(ROUNDS, 1):
         if largest <= low * SHARE:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.buckets import bucket_groups
+from pricecast.llm.buckets import bucket_groups, shared_buckets
 from pricecast.llm.words import WHITE_SPACE, Texts, mix, split_words, text_slices, window_hashes
 from pricecast.sources.tables import new_run_dir, stage
 
@@ -189,9 +189,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 def _linked_classes(documents: DataFrame, classes: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """Rows (node, component): the smallest class that verified links connect a class with."""
     traits = classes.select(F.col("class").alias("node"), F.struct(F.col("n_shingles").alias("n"), "sketch").alias("traits"))
-    members = classes.select(F.explode("bands").alias("bucket"), F.col("class").alias("node"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
-    wanted = members.join(shared, "bucket", "left_semi").select(F.col("node").alias("doc_id")).distinct()
+    shared = shared_buckets(classes.select(F.explode("bands").alias("bucket"), F.col("class").alias("node")), folder)
+    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     sets = stage(_sets(texts, width), f"{folder}/sets")
 
@@ -206,4 +205,4 @@ def _linked_classes(documents: DataFrame, classes: DataFrame, width: int, percen
     differing = " + ".join(f"bit_count({' | '.join(unlike[x : x + 4])})" for x in range(0, len(unlike), 4))
     most = SLOTS * 15 / 16 * (1 - percent / 100 + SLACK)
     near = f"100 * least(traits_a.n, traits_b.n) >= {percent} * greatest(traits_a.n, traits_b.n) and {differing} <= {most}"
-    return bucket_groups(members, traits, near, verify, folder)
+    return bucket_groups(shared, traits, near, verify, folder)

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.buckets import bucket_groups
+from pricecast.llm.buckets import bucket_groups, shared_buckets
 from pricecast.llm.words import PUNCTUATION, Texts, mix, split_words, text_slices
-from pricecast.sources.tables import new_run_dir, stage
+from pricecast.sources.tables import discard, new_run_dir, stage
 
 #: Characters that stand for words: all of two or three bytes but surrogates.
 LETTERS = 0xFFFE - 0x80 - 0x800
@@ -139,13 +139,17 @@ def _keyed(distinct: DataFrame, percent: int) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> DataFrame:
     """Rows (doc_id, text_hash, lines): numbers of the lines that repeat an earlier one."""
-    folder = new_run_dir(documents.sparkSession, "repeated-lines")
-    lines = stage(_find_lines(documents, least_words), f"{folder}/lines")
-    distinct = stage(lines.groupBy("node").agg(F.min("shape").alias("shape")), f"{folder}/distinct")
+    spark = documents.sparkSession
+    folder = new_run_dir(spark, "repeated-lines")
+    found = stage(_find_lines(documents, least_words), f"{folder}/found")
+    distinct = stage(found.groupBy("node").agg(F.min("shape").alias("shape")), f"{folder}/distinct")
+    lines = stage(found.drop("shape"), f"{folder}/lines")
+    discard(spark, f"{folder}/found")
 
     keyed = stage(_keyed(distinct, percent), f"{folder}/keyed")
-    members = keyed.select(F.explode("buckets").alias("bucket"), "node")
-    traits = keyed.select("node", F.struct("n", "low", "high").alias("traits"))
+    traits = stage(keyed.select("node", F.struct("n", "low", "high").alias("traits")), f"{folder}/traits")
+    shared = shared_buckets(keyed.select(F.explode("buckets").alias("bucket"), "node"), folder)
+    discard(spark, f"{folder}/keyed")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (distinct.select(F.col("node").alias(x), F.col("shape").alias(f"shape_{x}")) for x in "ab")
@@ -159,7 +163,7 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
     most = f"floor(greatest(traits_a.n, traits_b.n) * {100 - percent} / 100)"
     differing = "bit_count(traits_a.low ^ traits_b.low) + bit_count(traits_a.high ^ traits_b.high)"
     near = f"abs(traits_a.n - traits_b.n) <= {most} and {differing} <= 2 * {most}"
-    groups = bucket_groups(members, traits, near, verify, folder)
+    groups = bucket_groups(shared, traits, near, verify, folder)
     placed = lines.select(*_PLACE, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed.drop("node"), f"{folder}/placed")
     first = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).where("n > 1")

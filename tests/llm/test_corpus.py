@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.llm import class_model, components, repeated_passages
-from pricecast.llm.buckets import bucket_groups
+from pricecast.llm.buckets import bucket_groups, shared_buckets
 from pricecast.llm.class_model import score_texts
 from pricecast.llm.components import connected_components
 from pricecast.llm.decision_lists import learn_rules
@@ -87,7 +87,7 @@ def test_one_link_joins_two_groups_of_a_large_bucket(spark, tmp_path):
     members = spark.createDataFrame(rows, "bucket long, node long, side int")
     sides = members.select("node", F.struct("side").alias("traits"))
     linked = F.expr("(a % 1000 >= 110) = (b % 1000 >= 110)") | (F.col("a") * 100_000 + F.col("b")).isin(links)
-    groups = bucket_groups(members.select("bucket", "node"), sides, "true", lambda pairs: pairs.withColumn("linked", linked), str(tmp_path))
+    groups = bucket_groups(shared_buckets(members.select("bucket", "node"), str(tmp_path)), sides, "true", lambda pairs: pairs.withColumn("linked", linked), str(tmp_path))
     found = {r["node"]: r["component"] for r in groups.collect()}
     assert {node for _, node, _ in rows if found.get(node, node) != node // 1_000 * 1_000} == set()
 
