@@ -171,23 +171,23 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
     return again.groupBy("doc_id", "text_hash").agg(F.collect_list("line").alias("lines"))
 
 
-def remove_repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 80) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, least_words: int = 5, percent: int = 80, carried: tuple[str, ...] = ()) -> DataFrame:
     """Keep one line of each group of equal or similar ones, over all documents.
 
     Takes doc_id and text and returns a row for each: doc_id, n_lines, n_removed and text without the
     removed lines.  Lines end with a line feed.  Similar lines have an edit similarity of their words of
     ``percent`` / 100 or more, which is 70 at least.  The line in the document with the smallest doc_id stays.  Lines with fewer than ``least_words`` words stay all.  A NULL text stays
-    NULL and has no line.  Rows with equal doc_id and text are one document.
+    NULL and has no line.  Rows with equal doc_id and text are one document.  Columns named in ``carried`` follow unchanged.
     """
     if percent < 70:
         raise ValueError("lines with a similarity below 70 % need not share a pair of words")
     hashed = F.xxhash64(F.coalesce("text", F.lit("")))
-    keyed = documents.select(F.col("doc_id").cast("long"), "text", hashed.alias("text_hash"))
-    again = repeated_lines(keyed, least_words, percent)
+    keyed = documents.select(F.col("doc_id").cast("long"), "text", hashed.alias("text_hash"), *carried)
+    again = repeated_lines(keyed.select("doc_id", "text", "text_hash"), least_words, percent)
     same = keyed["doc_id"].eqNullSafe(again["doc_id"]) & (keyed["text_hash"] == again["text_hash"])
-    marked = keyed.join(again, same, "left").select(keyed["doc_id"], "text", "lines")
+    marked = keyed.join(again, same, "left").select(keyed["doc_id"], "text", "lines", *carried)
     parts = F.split("text", "\n", -1)
     kept = F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(F.filter(parts, lambda _, at: ~F.array_contains("lines", at)), "\n"))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(parts))
     n_removed = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines"))
-    return marked.select("doc_id", n_lines.cast("long").alias("n_lines"), n_removed.cast("long").alias("n_removed"), kept.alias("text"))
+    return marked.select("doc_id", n_lines.cast("long").alias("n_lines"), n_removed.cast("long").alias("n_removed"), kept.alias("text"), *carried)
