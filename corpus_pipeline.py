@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before has left, and the folder of tables.
-All but the last return documents with the columns that they were given.
+All but the last return documents with the columns that they were given.  Verdicts find their rows by a
+hash of doc_id and text, so documents that share a doc_id, or have none, are judged each by its own text.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.decontamination import contamination
@@ -19,39 +20,54 @@ from pricecast.llm.repeated_lines import remove_repeated_lines
 from pricecast.sources.tables import new_run_dir, stage, table_path
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is among ``ids``, once each; those without doc_id stay."""
-    with_id = docs.where("doc_id is not null").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return with_id.select(docs.columns).union(docs.where("doc_id is null"))
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Keys and texts, as operators take documents."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
+def _kept(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose keys are in the column doc_id of ``keys``, with their _row_key."""
+    keys = keys.select(F.col("doc_id").alias("_row_key"))
+    return docs.withColumn("_row_key", _row_key()).join(keys, "_row_key", "left_semi")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents beyond the fixed limits and those that the learned rules reject."""
-    judged, _ = judged_texts(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return _kept(docs, judged.where("kept").select("doc_id"))
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality", "toxic")
+    labels = docs.select("doc_id", _row_key().alias("_row_key")).join(labels, "doc_id").drop("doc_id")
+    judged, _ = judged_texts(_by_key(docs), labels.withColumnRenamed("_row_key", "doc_id"))
+    return _kept(docs, judged.where("kept")).drop("_row_key")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one line of each group of similar ones; a document that loses all its words goes."""
-    left = remove_repeated_lines(docs).where("doc_id is not null").select("doc_id", F.struct("text", "n_removed").alias("_left_over"))
-    joined = docs.where("doc_id is not null").join(left, "doc_id")
-    removed = F.col("_left_over.n_removed") > 0
-    changed = {"text": F.col("_left_over.text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(removed, F.length("_left_over.text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    joined = joined.where(~removed | F.col("_left_over.text").rlike(r"\S")).withColumns(changed)
-    return joined.select(docs.columns).union(docs.where("doc_id is null"))
+    rest = F.struct(*(x for x in docs.columns if x != "text")).alias("_rest")
+    left = remove_repeated_lines(docs.select("doc_id", "text", rest), carried=("_rest",))
+    left = left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    columns = {x: F.col("text") if x == "text" else F.col("_rest")[x] for x in docs.columns}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(columns["n_chars"])
+    return left.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, by sets of five words and a similarity of 0.8."""
-    return _kept(docs, near_duplicates(docs, width=5, percent=80).where("kept").select("doc_id"))
+    """Keep one document of each group of near copies, by sets of five words and a similarity of 0.8.
+
+    Rows that repeat doc_id and text are copies too.
+    """
+    groups = near_duplicates(_by_key(docs), width=5, percent=80)
+    return _kept(docs, groups.where("kept")).dropDuplicates(["_row_key"]).drop("_row_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten or more words in a row of a benchmark item."""
-    found = contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), width=10)
-    return _kept(docs, found.where("n_hit = 0").select("doc_id"))
+    found = contamination(_by_key(docs), spark.read.parquet(table_path(sf_dir, "benchmark")), width=10)
+    return _kept(docs, found.where("n_hit = 0")).drop("_row_key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
