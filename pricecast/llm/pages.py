@@ -28,8 +28,8 @@ IMPORTANCE, PAGES = 0.3, 3
 ARTICLE = 0.2
 #: Weight of a branch's build against that of its texts.
 BUILD = 0.1
-#: Parts that the pages of each host are dealt into when they meet its noisy branches.
-PARTS = 16
+#: A host with more than one of so many shares of all pages is dealt into parts of that size.
+SHARES = 1_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -210,25 +210,51 @@ def _article(found: list[Block], noise: set[str]) -> list[Block]:
     return inside if 2 * _size(inside) >= _size(left) else left
 
 
+def _text_blocks(pages: DataFrame) -> DataFrame:
+    """Rows (page_id, url, host, branches, inside, text): the blocks of each page, their texts joined by line feeds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [blocks(page) for page in batch.column(3).to_pylist()]
+            branches = pa.array([[block.branch for block in page] for page in found], pa.list_(pa.string()))
+            inside = pa.array([[block.in_article for block in page] for page in found], pa.list_(pa.bool_()))
+            text = pa.array(["\n".join(block.text for block in page) for page in found], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], branches, inside, text], ["page_id", "url", "host", "branches", "inside", "text"])
+
+    schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, host string, branches array<string>, inside array<boolean>, text string"
+    return pages.select("page_id", "url", "host", "html").mapInArrow(run, schema)
+
+
+def _host_parts(pages: DataFrame) -> DataFrame:
+    """Rows (host, parts) of the hosts that have more than a share of all pages, fewer than ``SHARES`` at any size."""
+    share = pages.count() // SHARES + 1
+    sizes = pages.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") > share)
+    return sizes.select("host", F.ceil(F.col("n") / share).alias("parts"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """The article of every page: page_id, url and text, its blocks joined by line feeds.
 
     Takes page_id, url and html.  What the noisy branches leave of a page is its article; if article
     or main elements have at least half of that text, only theirs is.  A NULL or empty page has an empty text.  White space
     in a block, line breaks included, is one space.  Pages without a host in their url form one site.
+    Each row gives a row, also where page_id or whole rows repeat.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    noise = noisy_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    dealt = pages.withColumn("part", F.pmod(F.xxhash64("url", "page_id"), F.lit(PARTS)).cast("int"))
-    marked = dealt.join(noise, ["host", "part"], "left").select("page_id", "url", "html", "noise")
+    parts = F.broadcast(_host_parts(pages))
+    count = F.coalesce("parts", F.lit(1))
+    noise = noisy_branches(pages).join(parts, "host", "left").select("host", "noise", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("part"))
+    dealt = _text_blocks(pages).join(parts, "host", "left").withColumn("part", F.pmod(F.xxhash64("url", "page_id"), count))
+    marked = dealt.join(noise, ["host", "part"], "left").select("page_id", "url", "branches", "inside", "text", "noise")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, noise in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                found = _article(blocks(page), set(noise or ()))
-                texts.append("\n".join(block.text for block in found))
+            for branches, inside, text, noise in zip(*(column.to_pylist() for column in batch.columns[2:]), strict=True):
+                # A page without blocks has no branch for the one empty text that split gives.
+                found = [Block(*block) for block in zip(branches, inside, text.split("\n"), strict=False)]
+                texts.append("\n".join(block.text for block in _article(found, set(noise or ()))))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return marked.mapInArrow(run, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
