@@ -27,7 +27,7 @@ from pricecast.llm.near_duplicates import near_duplicates
 from pricecast.llm.packing import differencing, fill_windows, pack_texts
 from pricecast.llm.pages import main_text
 from pricecast.llm.quality_rules import judged_texts
-from pricecast.llm.repeated_lines import remove_repeated_lines
+from pricecast.llm.repeated_lines import BLOCKS, PLACES, remove_repeated_lines
 from pricecast.llm.repeated_passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, n_words string, component_id string, kept int"
@@ -201,21 +201,44 @@ def test_similar_lines_leave_one(spark, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
-def test_lines_with_up_to_a_fifth_of_other_words_are_found(spark):
+def _word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_are_those_that_comparing_all_pairs_finds(spark):
     rng = random.Random(6)
     vocabulary = [f"w{i}" for i in range(3_000)]
-    rows, similar = [], set()
-    for i in range(300):
+    lines, close = {}, set()
+    for i in range(400):
         words = rng.choices(vocabulary, [1 / (x + 1) for x in range(3_000)], k=rng.choice([5, 9, 10, 25, 57]))
         changed = list(words)
-        edits = rng.randint(1, len(words) // 5 + i % 2)
-        for at in rng.sample(range(len(words)), edits):
-            changed[at] = f"new{i}x{at}"
-        rows += [(i, " ".join(words)), (1_000 + i, " ".join(changed))]
-        if edits <= len(words) // 5:
-            similar.add(1_000 + i)
+        for at in sorted(rng.sample(range(len(words)), rng.randint(1, len(words) // 5 + i % 2)), reverse=True):
+            changed[at : at + 1] = rng.choice([[], [f"new{i}x{at}"], [changed[at], f"new{i}x{at}"]])
+        lines |= {i: words, 1_000 + i: changed}
+    lines = {i: words for i, words in lines.items() if len(words) >= 5}
+    similar = set()
+    for a, b in combinations(lines, 2):
+        longest = max(len(lines[a]), len(lines[b]))
+        if abs(len(lines[a]) - len(lines[b])) <= longest // 5 and len(set(lines[a]) & set(lines[b])) > 1:
+            edits = _word_edits(lines[a], lines[b])
+            if edits <= longest // 5:
+                similar.add(b)
+                if edits <= longest // 10:
+                    close.add(b)
+    rows = [(i, " ".join(words)) for i, words in lines.items()]
     found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
-    assert {r["doc_id"] for r in found} == similar
+    found = {r["doc_id"] for r in found}
+    assert len(similar) > 200 and len(close) > 50
+    assert found <= similar and len(found) >= 0.9 * len(similar) and len(found & close) >= 0.97 * len(close)
+
+
+def test_lines_with_five_other_blocks_still_share_a_key():
+    assert all(any(not set(places) & set(other) for places in PLACES.tolist()) for other in combinations(range(BLOCKS), 5))
 
 
 def test_text_scores_beat_single_words(spark, empty):
