@@ -15,6 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
@@ -148,14 +149,19 @@ def blocks(page: str) -> list[Block]:
     return [block for block, inside in found if holders.issuperset(inside)]
 
 
-def _branches(branch: str) -> list[str]:
-    """A branch and those above it, below the page's body."""
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+@lru_cache(maxsize=100_000)
+def _branches(branch: str) -> tuple[int, ...]:
+    """Hashes of a branch and those above it, below the page's body."""
     parts = branch.split("/")
-    return ["/".join(parts[:size]) for size in range(2, len(parts) + 1) if parts[size - 1].split(".")[0] not in ("html", "body")]
+    return tuple(_hash("/".join(parts[:size])) for size in range(2, len(parts) + 1) if parts[size - 1].split(".")[0] not in ("html", "body"))
 
 
 def noisy_branches(pages: DataFrame) -> DataFrame:
-    """Rows (host, noise): the branches of low importance of each host that has any.
+    """Rows (host, noise): the hashed branches of low importance of each host that has any.
 
     Pages with the same article count once, as copies would make it look like a menu.
     """
@@ -167,9 +173,8 @@ def noisy_branches(pages: DataFrame) -> DataFrame:
                 found = blocks(page)
                 article = [block for block in found if block.in_article]
                 around = {x for block in article for x in _branches(block.branch)}
-                copy = hashlib.blake2b("\n".join(block.text for block in article or found).encode("utf-8", "replace"), digest_size=8).digest()
-                copy = int.from_bytes(copy, "big", signed=True)
-                texts: dict[str, list[str]] = {}
+                copy = _hash("\n".join(block.text for block in article or found))
+                texts: dict[int, list[str]] = {}
                 for block in found:
                     for branch in _branches(block.branch):
                         texts.setdefault(branch, []).append(block.text)
@@ -177,10 +182,10 @@ def noisy_branches(pages: DataFrame) -> DataFrame:
                     rows += [(host, branch, False, text, copy, branch in around) for text in set(said)]
                     rows.append((host, branch, True, str(len(said)), copy, branch in around))
             columns = list(zip(*rows, strict=True)) or [[]] * 6
-            kinds = (pa.string(), pa.string(), pa.bool_(), pa.string(), pa.int64(), pa.bool_())
+            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["host", "branch", "build", "feature", "copy", "article"])
 
-    schema = "host string, branch string, build boolean, feature string, copy long, article boolean"
+    schema = "host long, branch long, build boolean, feature string, copy long, article boolean"
     features = pages.select("host", "html").mapInArrow(run, schema).withColumn("feature", F.xxhash64("feature"))
     once = features.groupBy("host", "branch", "build", "feature", "copy").agg(F.max("article").alias("article"))
     spread = once.groupBy("host", "branch", "build", "feature").agg(F.count("*").alias("n"), F.max("article").alias("article"))
@@ -199,7 +204,7 @@ def _size(found: list[Block]) -> int:
     return sum(len(block.text) for block in found)
 
 
-def _article(found: list[Block], noise: set[str]) -> list[Block]:
+def _article(found: list[Block], noise: set[int]) -> list[Block]:
     """The blocks of a page that make its article, given the noisy branches of its host."""
     left = [block for block in found if noise.isdisjoint(_branches(block.branch))]
     inside = [block for block in found if block.in_article]
@@ -221,7 +226,7 @@ def _text_blocks(pages: DataFrame) -> DataFrame:
             text = pa.array(["\n".join(block.text for block in page) for page in found], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], branches, inside, text], ["page_id", "url", "host", "branches", "inside", "text"])
 
-    schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, host string, branches array<string>, inside array<boolean>, text string"
+    schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, host long, branches array<string>, inside array<boolean>, text string"
     return pages.select("page_id", "url", "host", "html").mapInArrow(run, schema)
 
 
@@ -241,7 +246,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     Each row gives a row, also where page_id or whole rows repeat.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host).alias("host"))
     parts = F.broadcast(_host_parts(pages))
     count = F.coalesce("parts", F.lit(1))
     noise = noisy_branches(pages).join(parts, "host", "left").select("host", "noise", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("part"))
