@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.llm.buckets import bucket_groups, shared_buckets
@@ -26,8 +26,8 @@ from pricecast.llm.words import PUNCTUATION, Texts, mix, split_words, text_slice
 from pricecast.sources.tables import discard, new_run_dir, stage
 
 #: Blocks of a SimHash, their bits, and which three of them make a key: no two blocks are together in two keys.
-BLOCKS, BITS = 16, 8
-PLACES = (np.arange(BLOCKS)[:, None] + (0, 1, 4)) % BLOCKS
+BLOCKS, BITS = 16, 12
+PLACES = [(x, (x + 1) % BLOCKS, (x + 4) % BLOCKS) for x in range(BLOCKS)]
 #: How steeply the weights of a block's words fall, and the share of all words from which on a word counts as common.
 STEEPNESS, COMMON = 6, 0.001
 #: Words whose votes are added up at a time.
@@ -103,9 +103,9 @@ def _votes(counts: np.ndarray) -> np.ndarray:
     return ((signs * 2.0 - 1) * weight[:, :, None]).reshape(len(counts), -1).astype(np.float32)
 
 
-def _simhash_keys(letters: np.ndarray, size: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """The keys of each line: three blocks of its SimHash, and which three they are."""
-    blocks = np.empty((len(size), BLOCKS), np.int64)
+def _simhash(letters: np.ndarray, size: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """The blocks of each line's SimHash."""
+    blocks = np.empty((len(size), BLOCKS), np.int32)
     ends = np.cumsum(size)
     at = 0
     while at < len(size):
@@ -116,10 +116,14 @@ def _simhash_keys(letters: np.ndarray, size: np.ndarray, votes: np.ndarray) -> n
         for start in range(low, ends[stop - 1], VOTERS):
             cast = votes.take(letters[start : min(start + VOTERS, ends[stop - 1])], axis=0)
             total += np.add.reduceat(cast, ends[at:stop] - size[at:stop] - low if stop - at > 1 else [0], axis=0)
-        blocks[at:stop] = np.packbits(total > 0, axis=1)
+        blocks[at:stop] = (total > 0).reshape(-1, BLOCKS, BITS) @ (1 << np.arange(BITS, dtype=np.int32))
         at = stop
-    first, second, third = (blocks[:, PLACES[:, x]] for x in range(3))
-    return ((np.arange(BLOCKS) << 8 | first) << 8 | second) << 8 | third
+    return blocks
+
+
+def _keys() -> Column:
+    """The keys that the column ``blocks`` makes: three blocks each, and which three they are."""
+    return F.array(*(F.expr(f"{x}L << {3 * BITS} | blocks[{a}] * {1 << 2 * BITS}L | blocks[{b}] << {BITS} | blocks[{c}]") for x, (a, b, c) in enumerate(PLACES)))
 
 
 def _parities(letters: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -131,7 +135,7 @@ def _parities(letters: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _keyed(distinct: DataFrame) -> DataFrame:
-    """Rows (node, n, low, high, buckets): number and parities of words and SimHash keys of each distinct line."""
+    """Rows (node, n, low, high, blocks): number and parities of words and SimHash of each distinct line."""
     counts = distinct.sparkSession.sparkContext.broadcast(_letter_counts(distinct))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +146,11 @@ def _keyed(distinct: DataFrame) -> DataFrame:
             letters, size = _letters(batch.column(1))
             bits = _parities(letters, size).view(np.int64)
             bounds = np.arange(0, len(size) * BLOCKS + 1, BLOCKS, dtype=np.int32)
-            buckets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(_simhash_keys(letters, size, votes).reshape(-1)))
-            columns = [batch.column(0), pa.array(size.astype(np.int32)), pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy()), buckets]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "low", "high", "buckets"])
+            blocks = pa.ListArray.from_arrays(pa.array(bounds), pa.array(_simhash(letters, size, votes).reshape(-1)))
+            columns = [batch.column(0), pa.array(size.astype(np.int32)), pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy()), blocks]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "low", "high", "blocks"])
 
-    return distinct.select("node", "shape").mapInArrow(run, "node long, n int, low long, high long, buckets array<long>")
+    return distinct.select("node", "shape").mapInArrow(run, "node long, n int, low long, high long, blocks array<int>")
 
 
 def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> DataFrame:
@@ -160,7 +164,7 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
 
     keyed = stage(_keyed(distinct), f"{folder}/keyed")
     traits = stage(keyed.select("node", F.struct("n", "low", "high").alias("traits")), f"{folder}/traits")
-    shared = shared_buckets(keyed.select(F.explode("buckets").alias("bucket"), "node"), folder)
+    shared = shared_buckets(keyed.select(F.explode(_keys()).alias("bucket"), "node"), folder)
     discard(spark, f"{folder}/keyed")
 
     def verify(pairs: DataFrame) -> DataFrame:

@@ -238,7 +238,7 @@ def test_similar_lines_are_those_that_comparing_all_pairs_finds(spark):
 
 
 def test_lines_with_five_other_blocks_still_share_a_key():
-    assert all(any(not set(places) & set(other) for places in PLACES.tolist()) for other in combinations(range(BLOCKS), 5))
+    assert all(any(not set(places) & set(other) for places in PLACES) for other in combinations(range(BLOCKS), 5))
 
 
 def test_text_scores_beat_single_words(spark, empty):
