@@ -32,22 +32,23 @@ def shared_buckets(members: DataFrame, folder: str) -> DataFrame:
     return stage(members.join(sizes, "bucket"), f"{folder}/shared")
 
 
-def bucket_groups(shared: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+def bucket_groups(shared: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str, small: int = 2) -> DataFrame:
     """Rows (node, component): the smallest node that links within buckets connect a node with.
 
     ``shared`` comes from ``shared_buckets``, ``traits`` has node and traits (a struct) for each.
     ``near`` is a cheap condition on ``traits_a`` and ``traits_b`` that links fulfil; ``verify`` adds ``linked`` to pairs (a, b).
     Nodes that nothing is linked with and the smallest ones give no row.  Intermediate tables go to ``folder``.
+    Buckets of up to ``small`` members have all pairs compared at once, which saves rounds where ``verify`` is cheap.
     """
     leaders = shared.groupBy("bucket").agg(F.min("node").alias("leader"))
     members = stage(shared.join(leaders, "bucket").join(traits, "node"), f"{folder}/members")
-    leaders = members.where("node = leader").select("bucket", F.col("node").alias("a"), F.col("traits").alias("traits_a"))
+    leaders = members.where(f"node = leader or members <= {small}").select("bucket", F.col("node").alias("a"), F.col("traits").alias("traits_a"))
     others = members.where("node != leader").select("bucket", F.col("node").alias("b"), F.col("traits").alias("traits_b"))
-    first = stage(leaders.join(others, "bucket").where(near).select("a", "b").distinct(), f"{folder}/pairs-0")
+    first = stage(leaders.join(others, "bucket").where("a < b").where(near).select("a", "b").distinct(), f"{folder}/pairs-0")
     tested = stage(verify(first), f"{folder}/links-0")
     groups = connected_components(tested.where("linked").select("a", "b"))
     # Leaders have met all others of their buckets by now.
-    members = members.where("members > 2 and node != leader").drop("leader")
+    members = members.where(f"members > {small} and node != leader").drop("leader")
     largest = members.agg(F.max("members")).first()[0] or 0
     for turn, (low, high) in enumerate(ROUNDS, 1):
         if largest <= low * SHARE:

@@ -179,9 +179,11 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
     most = f"floor(greatest(traits_a.n, traits_b.n) * {100 - percent} / 100)"
     differing = "bit_count(traits_a.low ^ traits_b.low) + bit_count(traits_a.high ^ traits_b.high)"
     near = f"abs(traits_a.n - traits_b.n) <= {most} and {differing} <= 2 * {most}"
-    groups = bucket_groups(shared, traits, near, verify, folder)
+    groups = bucket_groups(shared, traits, near, verify, folder, small=8)
     placed = lines.select(*_PLACE, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed.drop("node"), f"{folder}/placed")
+    for done in ("distinct", "lines", "traits", "shared", "members"):
+        discard(spark, f"{folder}/{done}")
     first = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).where("n > 1")
     again = placed.join(stage(first, f"{folder}/first"), "component").where(~F.struct(*_PLACE).eqNullSafe(F.col("first")))
     return again.groupBy("doc_id", "text_hash").agg(F.collect_list("line").alias("lines"))
