@@ -195,7 +195,8 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 5, percent: i
     Takes doc_id and text and returns a row for each: doc_id, n_lines, n_removed and text without the
     removed lines.  Lines end with a line feed.  Similar lines have an edit similarity of their words of
     ``percent`` / 100 or more.  With a fifth of its words replaced, a line is found in 93 of 100 cases or more,
-    with a tenth in 99, and equal ones always; below 80 many are missed, so less is refused.  The line in the document with the smallest doc_id stays.  Lines with fewer than ``least_words`` words stay all.  A NULL text stays
+    with a tenth in 99, and equal ones always; below 80 many are missed, so less is refused.  The line in the
+    document with the smallest doc_id stays.  Lines with fewer than ``least_words`` words stay all.  A NULL text stays
     NULL and has no line.  Rows with equal doc_id and text are one document.  Columns named in ``carried`` follow unchanged.
     """
     if percent < 80:
