@@ -165,7 +165,8 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
     keyed = stage(_keyed(distinct), f"{folder}/keyed")
     traits = stage(keyed.select("node", F.struct("n", "low", "high").alias("traits")), f"{folder}/traits")
     shared = shared_buckets(keyed.select(F.explode(_keys()).alias("bucket"), "node"), folder)
-    discard(spark, f"{folder}/keyed")
+    for done in ("keyed", "buckets"):
+        discard(spark, f"{folder}/{done}")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (distinct.select(F.col("node").alias(x), F.col("shape").alias(f"shape_{x}")) for x in "ab")
