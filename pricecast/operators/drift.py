@@ -2,31 +2,51 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import is_number
-from pricecast.sources.tables import shared_dir
+from pricecast.sources.tables import new_run_dir, stage
+
+#: Ranges of about equally many history values that each column is cut into.
+RANGES = 256
+
+
+def value_ranges(history: DataFrame, columns: list[str]) -> Bucketizer:
+    """Numbers the ranges of each column in ``<column>__part``; cuts are approximate quantiles of the history."""
+    found = history.approxQuantile(columns, [x / RANGES for x in range(1, RANGES)], 0.001)
+    # Two ranges at least are asked for; where all values are equal or missing, one stays empty.
+    splits = [[-math.inf, *(sorted({x for x in cuts if math.isfinite(x)}) or [0.0]), math.inf] for cuts in found]
+    return Bucketizer(splitsArray=splits, inputCols=columns, outputCols=[f"{x}__part" for x in columns], handleInvalid="keep")
 
 
-def _listed(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """One row per value: the keys, ``feature`` and ``value`` (NULL for NaN)."""
-    pairs = [F.struct(F.lit(name).alias("feature"), F.when(is_number(name), F.col(name)).alias("value")) for name in columns]
-    return rows.select(*keys, F.inline(F.array(*pairs)))
+def _listed(rows: DataFrame, keys: list[str], columns: list[str], ranges: Bucketizer) -> DataFrame:
+    """One row per value: the keys, ``feature``, ``part`` (its range) and ``value`` (NULL for NaN)."""
+    # Adding zero turns -0.0 into 0.0, which belongs to another range.
+    rows = ranges.transform(rows.select(*keys, *((F.col(x) + F.lit(0.0)).alias(x) for x in columns)))
+    values = {x: F.when(is_number(x), F.col(x)).alias("value") for x in columns}
+    return rows.select(*keys, F.inline(F.array(*(F.struct(F.lit(x).alias("feature"), F.col(f"{x}__part").cast("int").alias("part"), values[x]) for x in columns))))
 
 
-def ranked_values(values: DataFrame) -> DataFrame:
-    """Rows (feature, value, n) with ``upto``: the sum of n over the feature's values at or below this one.
+def ranked_values(values: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows (feature, part, value, n, upto, total) for the ``wanted`` (feature, part, value).
 
-    Ranges of the sorted values are summed side by side, and each begins with what lies before it.
+    n of ``values`` are equal to the value, upto are at or below it, of total ones.  Each range is summed on its own and
+    begins with what lies before it.
     """
-    shared_dir(values.sparkSession)
-    frozen = values.repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
-    before = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = frozen.groupBy("feature", "part").agg(F.sum("n").alias("size"))
-    starts = starts.select("feature", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    before = Window.partitionBy("feature").orderBy("part")
+    sizes = values.groupBy("feature", "part").agg(F.count(F.lit(1)).alias("size"))
+    # A wanted value may lie in a range without values.
+    sizes = sizes.union(wanted.select("feature", "part", F.lit(0).cast("long")).distinct()).groupBy("feature", "part").agg(F.sum("size").alias("size"))
+    starts = sizes.select("feature", "part", (F.sum("size").over(before) - F.col("size")).alias("start"), F.sum("size").over(Window.partitionBy("feature")).alias("total"))
+    both = values.select("*", F.lit(1).alias("one"), F.lit(False).alias("asked")).union(wanted.select("*", F.lit(0), F.lit(True)))
+    counts = both.groupBy("feature", "part", "value").agg(F.sum("one").alias("n"), F.max("asked").alias("asked"))
     running = F.sum("n").over(Window.partitionBy("feature", "part").orderBy("value"))
-    return frozen.withColumn("running", running).join(F.broadcast(starts), ["feature", "part"]).select("feature", "value", "n", (F.col("start") + F.col("running")).alias("upto"))
+    found = counts.withColumn("running", running).where("asked").join(F.broadcast(starts), ["feature", "part"])
+    return found.select("feature", "part", "value", "n", (F.col("start") + F.col("running")).alias("upto"), "total")
 
 
 def drift_by_file(delivered: DataFrame, history: DataFrame, columns: list[str]) -> DataFrame:
@@ -36,16 +56,17 @@ def drift_by_file(delivered: DataFrame, history: DataFrame, columns: list[str])
     history's values at or below it: 0 for equal distributions, 1 for values that do not overlap, NULL if either has none.
     NULL and NaN count as missing.  The gap is widest at or just before one of the file's values, so only there it is measured.
     """
-    files = _listed(delivered, ["file_name"], columns)
-    counted = files.groupBy("file_name", "feature", "value").agg(F.count(F.lit(1)).alias("m"))
+    ranges = value_ranges(history, columns)
+    files = _listed(delivered, ["file_name"], columns, ranges)
+    # Staged, as several steps need it and parsing deliveries takes long.
+    counted = files.groupBy("file_name", "feature", "part", "value").agg(F.count(F.lit(1)).alias("m"))
+    counted = stage(counted, f"{new_run_dir(delivered.sparkSession, 'drift')}/counted")
     found = counted.where("value is not null")
-    past = _listed(history, [], columns).where("value is not null").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    wanted = found.select("feature", "value", F.lit(0).cast("long").alias("n")).distinct()
-    ranks = ranked_values(past.union(wanted).groupBy("feature", "value").agg(F.sum("n").alias("n")))
-    totals = ranks.groupBy("feature").agg(F.max("upto").alias("total"))
+    past = _listed(history, [], columns, ranges).where("value is not null")
+    ranks = ranked_values(past, found.select("feature", "part", "value").distinct())
     upto = Window.partitionBy("file_name", "feature").orderBy("value")
     shares = found.withColumns({"file_upto": F.sum("m").over(upto), "file_total": F.sum("m").over(Window.partitionBy("file_name", "feature"))})
-    both = shares.join(ranks, ["feature", "value"]).join(F.broadcast(totals), "feature").where("total > 0")
+    both = shares.join(ranks, ["feature", "part", "value"]).where("total > 0")
     at = F.abs(F.col("file_upto") / F.col("file_total") - F.col("upto") / F.col("total"))
     ahead = F.abs((F.col("file_upto") - F.col("m")) / F.col("file_total") - (F.col("upto") - F.col("n")) / F.col("total"))
     distances = both.groupBy("file_name", "feature").agg(F.max(F.greatest(at, ahead)).alias("distance"))

@@ -130,6 +130,21 @@ def test_drift_is_the_widest_gap(spark):
     assert tuple(found["one", "b"])[2:] == (1, 1, None) and tuple(found["none", "a"])[2:] == (0, 1, None)
 
 
+def test_drift_parses_each_delivered_row_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def parse(text):
+        parsed.add(1)
+        return float(text)
+
+    # Made up: 20 delivered numbers that still have to be parsed.
+    delivered = spark.range(20).select(F.lit("file").alias("file_name"), parse(F.col("id").cast("string")).alias("a"))
+    found = drift_by_file(delivered, spark.range(20).select(F.col("id").cast("double").alias("a")), ["a"]).collect()
+    assert [tuple(r) for r in found] == [("file", "a", 20, 0, 0.0)]
+    assert parsed.value == 20
+
+
 def test_drift_of_deliveries(spark, folder):
     found = jobs.delivery_drift(spark, folder).toPandas()
     _, values = duckdb_rows(folder, "SELECT average_price FROM price_obs WHERE average_price IS NOT NULL AND NOT isnan(average_price)")
