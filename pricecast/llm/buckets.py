@@ -23,13 +23,14 @@ SHARE = 8
 ROUNDS = ((0, 1), (1, 8), (8, None))
 
 
-def shared_buckets(members: DataFrame, folder: str) -> DataFrame:
+def shared_buckets(members: DataFrame, folder: str, part: str = "") -> DataFrame:
     """Rows (bucket, node, members) of the buckets with two members or more, staged in ``folder``.
 
-    Most buckets have one member.  They go before anything but their keys is shuffled.
+    Most buckets have one member.  They go before anything but their keys is shuffled.  If buckets come in
+    parts, ``part`` tells the names of their tables apart.
     """
-    sizes = stage(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), f"{folder}/buckets")
-    return stage(members.join(sizes, "bucket"), f"{folder}/shared")
+    sizes = stage(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), f"{folder}/buckets{part}")
+    return stage(members.join(sizes, "bucket"), f"{folder}/shared{part}")
 
 
 def bucket_groups(shared: DataFrame, traits: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame], folder: str, small: int = 2) -> DataFrame:

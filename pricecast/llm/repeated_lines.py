@@ -1,20 +1,22 @@
 """Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity, one line per group.
 
 Lines are compared by their words, without case and punctuation.  Equal lines are counted as one before
-anything is shuffled further.  Every other line gets a SimHash (Charikar, 2002) of 16 blocks: each word votes on
+anything is shuffled further.  Every other line gets a SimHash (Charikar, 2002) of 26 blocks: each word votes on
 every bit, and the sign of the sum decides it.  If all votes weighed the same, one changed word in ten would
 alter a seventh of all bits and leave hardly a block whole.  So a word's weight differs from block to block by
 orders of magnitude, and common words tend to weigh less.  A few words decide a block, and a changed word alters
 few blocks.
 
-Lines meet if three blocks in one of 16 places agree.  Each block is in three places, so by the pigeonhole
-principle lines with up to five different blocks always meet, and most others with three equal ones do.  They are
-confirmed by the edit distance between their words, and of each connected group only the first occurrence stays.
+Lines meet if four blocks in one of 26 places agree.  Each block is in four places, so by the pigeonhole
+principle lines with up to six different blocks always meet, and many others do.  Lines that only share some words
+seldom have four equal blocks, so that meetings by chance stay few in large tables.  Those who meet are confirmed by
+the edit distance between their words, and of each connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,13 @@ from pricecast.llm.buckets import bucket_groups, shared_buckets
 from pricecast.llm.words import PUNCTUATION, Texts, mix, split_words, text_slices
 from pricecast.sources.tables import discard, new_run_dir, stage
 
-#: Blocks of a SimHash, their bits, and which three of them make a key: no two blocks are together in two keys.
-BLOCKS, BITS = 16, 12
-PLACES = [(x, (x + 1) % BLOCKS, (x + 4) % BLOCKS) for x in range(BLOCKS)]
+#: Blocks of a SimHash, their bits, and which four of them make a key: no two blocks are together in two keys.
+BLOCKS, BITS = 26, 9
+PLACES = [(x, (x + 1) % BLOCKS, (x + 4) % BLOCKS, (x + 11) % BLOCKS) for x in range(BLOCKS)]
+#: Keys of a line that are shuffled at a time.
+KEYS = 7
 #: How steeply the weights of a block's words fall, and the share of all words from which on a word counts as common.
-STEEPNESS, COMMON = 6, 0.001
+STEEPNESS, COMMON = 10, 0.001
 #: Words whose votes are added up at a time.
 VOTERS = 1_024
 #: Characters that stand for words: all of two or three bytes but surrogates.
@@ -94,13 +98,16 @@ def _letter_counts(distinct: DataFrame) -> np.ndarray:
 
 def _votes(counts: np.ndarray) -> np.ndarray:
     """The weighted vote of each character on every bit of a SimHash."""
-    letters = np.arange(len(counts), dtype=np.uint64)[:, None]
-    drawn = mix(letters + (np.arange(1, BLOCKS + 1, dtype=np.uint64) << np.uint64(20)))
-    race = -np.log(((drawn >> np.uint64(11)) + 1.0) / 2.0**53 * (1 - 2.0**-53)) * (1 + counts / max(counts.sum(), 1) / COMMON)[:, None]
-    # Sums of the largest weights still fit 32-bit numbers.
-    weight = np.maximum(race / np.median(race), 1e-5) ** -STEEPNESS
-    signs = (mix(drawn)[:, :, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)
-    return ((signs * 2.0 - 1) * weight[:, :, None]).reshape(len(counts), -1).astype(np.float32)
+    votes = np.empty((len(counts), BLOCKS * BITS), np.float32)
+    common = 1 + counts / max(counts.sum(), 1) / COMMON
+    for block in range(BLOCKS):  # one at a time, as tables for all of them would fill a task's memory
+        drawn = mix(np.arange(len(counts), dtype=np.uint64) + (np.uint64(block + 1) << np.uint64(20)))
+        race = -np.log(((drawn >> np.uint64(11)) + 1.0) / 2.0**53 * (1 - 2.0**-53)) * common
+        # Sums of the largest weights still fit 32-bit numbers.
+        weight = np.maximum(race / np.median(race), 10.0 ** (-30 / STEEPNESS)) ** -STEEPNESS
+        signs = (mix(drawn)[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)
+        votes[:, block * BITS : (block + 1) * BITS] = np.where(signs, weight[:, None], -weight[:, None])
+    return votes
 
 
 def _simhash(letters: np.ndarray, size: np.ndarray, votes: np.ndarray) -> np.ndarray:
@@ -121,9 +128,10 @@ def _simhash(letters: np.ndarray, size: np.ndarray, votes: np.ndarray) -> np.nda
     return blocks
 
 
-def _keys() -> Column:
-    """The keys that the column ``blocks`` makes: three blocks each, and which three they are."""
-    return F.array(*(F.expr(f"{x}L << {3 * BITS} | blocks[{a}] * {1 << 2 * BITS}L | blocks[{b}] << {BITS} | blocks[{c}]") for x, (a, b, c) in enumerate(PLACES)))
+def _keys(numbers: range) -> Column:
+    """The keys with these numbers that the column ``blocks`` makes: four blocks each, and which four they are."""
+    parts = [[f"blocks[{at}] * {1 << BITS * rank}L" for rank, at in enumerate(PLACES[x])] for x in numbers]
+    return F.array(*(F.expr(" + ".join([f"{x << BITS * 4}L", *blocks])) for x, blocks in zip(numbers, parts, strict=True)))
 
 
 def _parities(letters: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -157,16 +165,20 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
     """Rows (doc_id, text_hash, lines): numbers of the lines that repeat an earlier one."""
     spark = documents.sparkSession
     folder = new_run_dir(spark, "repeated-lines")
-    found = stage(_find_lines(documents, least_words), f"{folder}/found")
-    distinct = stage(found.groupBy("node").agg(F.min("shape").alias("shape")), f"{folder}/distinct")
+    found = stage(_find_lines(documents, least_words), f"{folder}/found", codec="zstd")
+    distinct = stage(found.groupBy("node").agg(F.min("shape").alias("shape")), f"{folder}/distinct", codec="zstd")
     lines = stage(found.drop("shape"), f"{folder}/lines")
     discard(spark, f"{folder}/found")
 
     keyed = stage(_keyed(distinct), f"{folder}/keyed")
     traits = stage(keyed.select("node", F.struct("n", "low", "high").alias("traits")), f"{folder}/traits")
-    shared = shared_buckets(keyed.select(F.explode(_keys()).alias("bucket"), "node"), folder)
-    for done in ("keyed", "buckets"):
-        discard(spark, f"{folder}/{done}")
+    parts = []
+    for first in range(0, BLOCKS, KEYS):
+        keys = _keys(range(first, min(first + KEYS, BLOCKS)))
+        parts.append(shared_buckets(keyed.select(F.explode(keys).alias("bucket"), "node"), folder, f"-{first}"))
+        discard(spark, f"{folder}/buckets-{first}")
+    shared = reduce(DataFrame.union, parts)
+    discard(spark, f"{folder}/keyed")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = (distinct.select(F.col("node").alias(x), F.col("shape").alias(f"shape_{x}")) for x in "ab")
@@ -183,7 +195,7 @@ def repeated_lines(documents: DataFrame, least_words: int, percent: int) -> Data
     groups = bucket_groups(shared, traits, near, verify, folder, small=8)
     placed = lines.select(*_PLACE, "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed.drop("node"), f"{folder}/placed")
-    for done in ("distinct", "lines", "traits", "shared", "members"):
+    for done in ("distinct", "lines", "traits", "members", *(f"shared-{x}" for x in range(0, BLOCKS, KEYS))):
         discard(spark, f"{folder}/{done}")
     first = placed.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).where("n > 1")
     again = placed.join(stage(first, f"{folder}/first"), "component").where(~F.struct(*_PLACE).eqNullSafe(F.col("first")))
@@ -201,7 +213,7 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 5, percent: i
     NULL and has no line.  Rows with equal doc_id and text are one document.  Columns named in ``carried`` follow unchanged.
     """
     if percent < 80:
-        raise ValueError("too few lines with a similarity below 80 % share three blocks")
+        raise ValueError("too few lines with a similarity below 80 % share four blocks")
     hashed = F.xxhash64(F.coalesce("text", F.lit("")))
     keyed = documents.select(F.col("doc_id").cast("long"), "text", hashed.alias("text_hash"), *carried)
     again = repeated_lines(keyed.select("doc_id", "text", "text_hash"), least_words, percent)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -27,7 +28,7 @@ from pricecast.llm.near_duplicates import near_duplicates
 from pricecast.llm.packing import differencing, fill_windows, pack_texts
 from pricecast.llm.pages import main_text
 from pricecast.llm.quality_rules import judged_texts
-from pricecast.llm.repeated_lines import BLOCKS, PLACES, remove_repeated_lines
+from pricecast.llm.repeated_lines import BLOCKS, PLACES, _keyed, _keys, _votes, remove_repeated_lines
 from pricecast.llm.repeated_passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, n_words string, component_id string, kept int"
@@ -241,6 +242,24 @@ def test_lines_with_five_other_blocks_still_share_a_key():
     assert all(any(not set(places) & set(other) for places in PLACES) for other in combinations(range(BLOCKS), 5))
 
 
+def test_lines_that_only_share_some_words_seldom_share_a_key(spark):
+    rng = random.Random(8)
+    letters = [chr(0x1000 + i) for i in range(1_500)]
+    rows = [(i, "".join(rng.sample(letters, 30))) for i in range(3_000)]
+    keyed = _keyed(spark.createDataFrame(rows, "node long, shape string"))
+    keys = keyed.select(F.explode(_keys(range(BLOCKS))).alias("key"))
+    assert keys.groupBy("key").count().where("count > 1").count() < 100
+
+
+def test_votes_need_little_more_memory_than_their_table():
+    tracemalloc.start()
+    try:
+        size = _votes(np.ones(1 << 16)).nbytes
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * size
+    finally:
+        tracemalloc.stop()
+
+
 def test_text_scores_beat_single_words(spark, empty):
     # Two made-up tongues: which one a word is from tells much about the next word.
     rng = random.Random(1)
