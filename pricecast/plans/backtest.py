@@ -2,8 +2,8 @@
 
 A step trains on the train rows of one month (or, expanding, of every month
 so far) and scores the eval rows of the next observed train month.  Linear
-steps are fitted all at once from grouped moments; tree steps are fitted by
-MLlib, one distributed fit per step (see ``pricecast.operators.trees``).
+steps are fitted all at once from grouped moments; the trees of all steps grow
+together, level by level (see ``pricecast.operators.trees``).
 """
 
 from __future__ import annotations
