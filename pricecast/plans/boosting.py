@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import month_start
+from pricecast.operators.boosted_model import BoostedModel
+from pricecast.operators.boosted_steps import errors_by_round, fit_depths
 from pricecast.operators.trees import boosted, packed, tree_pipeline
 from pricecast.schema import MODEL_FEATURES
 from pricecast.sources.tables import stage
 
-ROUNDS, DEPTHS, HELD_OUT = (20, 50, 100), (3, 6), 12
+ROUNDS, DEPTHS, HELD_OUT, RATE = (20, 50, 100), (3, 6), 12, 0.1
 TUNING_SCHEMA = "rounds int, depth int, n bigint, base_rmse double, rmse double, chosen boolean"
 
 
+def _fitted(train: DataFrame, rounds: int, depth: int) -> tuple[PipelineModel, float]:
+    """Boosted trees on all rows of ``train``, and their root mean squared error there."""
+    model, rmse = fit_depths(train, MODEL_FEATURES, "price", RATE, rounds, (depth,))[depth]
+    return PipelineModel([VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features"), BoostedModel(model)]), rmse
+
+
 def tune_boosted_trees(
     rows: DataFrame,
     run_dir: str,
@@ -28,7 +34,7 @@ def tune_boosted_trees(
     """Errors of all candidates on the last ``held_out`` months, and the best one fitted on all train rows.
 
     Trees are added one after the other, so the first rounds of a long fit are a short one: each depth is fitted
-    once, and its errors are read off on the way.  Of equal errors, fewer rounds and then less depth win.  The winner
+    once, all of them in the same jobs, and the errors are read off on the way.  Of equal errors, fewer rounds and then less depth win.  The winner
     is saved as ``run_dir``/model.  With too few months, or no eval rows in them, there are no candidates and no model.
     """
     spark = rows.sparkSession
@@ -46,16 +52,11 @@ def tune_boosted_trees(
     base = scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg((F.col("price") - F.lit(fitted["mean"])) ** 2)).alias("rmse")).first()
     if not base["n"]:
         return spark.createDataFrame([], TUNING_SCHEMA), None
-    features = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
-    inputs = features.transform(packed(fit_rows, fitted["n"]))
-    errors = []
-    for depth in depths:
-        model = boosted(rounds=max(rounds), depth=depth).fit(inputs)
-        by_round = model.evaluateEachIteration(features.transform(scored), "squared")
-        errors += [(math.sqrt(by_round[n - 1]), n, depth) for n in rounds]
+    models = fit_depths(fit_rows, MODEL_FEATURES, "price", RATE, max(rounds), depths)
+    by_round = errors_by_round(scored, {depth: model for depth, (model, _) in models.items()}, MODEL_FEATURES, "price", rounds)
+    errors = [(by_round[depth, n], n, depth) for depth in depths for n in rounds]
     best = min(errors)
-    n_all = train.count()
-    winner = tree_pipeline(boosted(rounds=best[1], depth=best[2])).fit(packed(train, n_all))
+    winner, _ = _fitted(train, best[1], best[2])
     winner.write().save(f"{run_dir}/model")
     table = [(n, depth, base["n"], base["rmse"], rmse, (rmse, n, depth) == best) for rmse, n, depth in errors]
     return spark.createDataFrame(table, TUNING_SCHEMA), PipelineModel.load(f"{run_dir}/model")
