@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.columns import month_start
 from pricecast.operators.boosted_model import BoostedModel
 from pricecast.operators.boosted_steps import errors_by_round, fit_depths
-from pricecast.operators.trees import boosted, packed, tree_pipeline
+from pricecast.operators.trees import packed, tree_pipeline
 from pricecast.schema import MODEL_FEATURES
 from pricecast.sources.tables import stage
 
@@ -74,8 +74,11 @@ def forecast_next_month(rows: DataFrame, run_dir: str, regressor: Estimator | No
     schema = "category string, year int, month int, n bigint, last_avg double, forecast double, fit_rmse double"
     if not known["n"]:
         return rows.sparkSession.createDataFrame([], schema)
-    model = tree_pipeline(regressor or boosted(rounds=100, depth=6)).fit(packed(rows, known["n"]))
-    rmse = model.transform(rows).agg(F.sqrt(F.avg((F.col("price") - F.col("prediction")) ** 2))).first()[0]
+    if regressor is None:
+        model, rmse = _fitted(rows, rounds=100, depth=6)
+    else:
+        model = tree_pipeline(regressor).fit(packed(rows, known["n"]))
+        rmse = model.transform(rows).agg(F.sqrt(F.avg((F.col("price") - F.col("prediction")) ** 2))).first()[0]
     last = rows.where((F.col("year") == known["last"].year) & (F.col("month") == known["last"].month))
     following = F.add_months(month_start("year", "month"), 1)
     stand_ins = last.select(*[c for c in last.columns if c not in ("year", "month")], F.year(following).alias("year"), F.month(following).alias("month"))
